@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import category_value, clean_number
+from dossier.operators.ordering import row_positions
 
 # Vocabularies up to this many entries are broadcast to every task; a larger
 # one is joined by a shuffle instead.
@@ -46,27 +47,12 @@ def dense_codes(pairs: DataFrame, group: str, value: str, code: str = "CODE") ->
     """0-based rank of each distinct ``value`` within its ``group``, in binary
     (code-point) order, without gaps.
 
-    The distinct pairs are range-partitioned by ``(group, value)`` and ranked
-    inside each partition; a per-partition offset, taken from one count per
-    (partition, group), turns local ranks into global ones.  No task ever holds
-    a whole group, however many values it has.  Range partitions are contiguous
-    in sort order, so the offset table has at most partitions + groups rows and
-    is broadcast.
+    Ranks come from ``row_positions`` over the distinct pairs, so no task ever
+    holds a whole group, however many values it has.
     """
     distinct = pairs.select(group, value).distinct()
-    ranged = (distinct.repartitionByRange(group, value)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(value)) - 1)
-    sizes = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy(group).orderBy("_part")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", group, "_offset")
-    return (local.join(F.broadcast(offsets), ["_part", group])
-            .select(group, value, (F.col("_offset") + F.col("_local")).cast("int").alias(code)))
+    ranked = row_positions(distinct, [group], [value], "_pos")
+    return ranked.select(group, value, F.col("_pos").cast("int").alias(code))
 
 
 def fit_vocabulary(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) -> DataFrame:

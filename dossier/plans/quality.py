@@ -112,29 +112,33 @@ TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
     for t in SOURCE_TABLES)
 
 
-def _key_report(spark: SparkSession, root: str, table: str) -> DataFrame:
+def _metric(df: DataFrame, table: str, metric: str, value: str) -> DataFrame:
+    return df.select(F.lit(table).alias("TABLE_NAME"), F.lit(metric).alias("METRIC"),
+                     F.col(value).cast("long").alias("VALUE"))
+
+
+def _key_metrics(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
+    """``(TABLE_NAME, METRIC, VALUE)`` rows of one history table."""
     df = read_table(spark, root, table)
     counts = repeated_rows(df)
+    out = [_metric(counts, table, "N_ROWS", "N_ROWS"),
+           _metric(counts, table, "REPEATED_ROWS", "REPEATED_ROWS")]
     if KEY in df.columns:
         applicants = (read_table(spark, root, APPLICANTS).select(KEY)
                       .unionByName(read_table(spark, root, SCORING_APPLICANTS).select(KEY)))
-        null_curr = df.agg(F.count_if(F.col(KEY).isNull()).cast("long").alias("NULL_CURR"))
-        orphan_curr = orphan_rows(df, KEY, applicants, KEY).withColumnRenamed(
-            "ORPHANS", "ORPHAN_CURR")
-    else:
-        null_curr = spark.range(1).select(F.lit(None).cast("long").alias("NULL_CURR"))
-        orphan_curr = spark.range(1).select(F.lit(None).cast("long").alias("ORPHAN_CURR"))
+        nulls = df.agg(F.count_if(F.col(KEY).isNull()).alias("n"))
+        out += [_metric(nulls, table, "NULL_CURR", "n"),
+                _metric(orphan_rows(df, KEY, applicants, KEY), table, "ORPHAN_CURR", "ORPHANS")]
     if table in (CARDS, POS_CASH, INSTALMENTS):
         parent = orphan_rows(df, PREV_ID, read_table(spark, root, PREVIOUS), PREV_ID)
+        out.append(_metric(parent, table, "ORPHAN_PARENT", "ORPHANS"))
     elif table == BUREAU_BALANCE:
         parent = orphan_rows(df, BUREAU_ID, read_table(spark, root, BUREAU), BUREAU_ID)
-    else:
-        parent = spark.range(1).select(F.lit(None).cast("long").alias("ORPHANS"))
-    parent = parent.withColumnRenamed("ORPHANS", "ORPHAN_PARENT")
-    return (counts.crossJoin(null_curr).crossJoin(orphan_curr).crossJoin(parent)
-            .select(F.lit(table).alias("TABLE_NAME"), F.col("N_ROWS").cast("long"),
-                    "NULL_CURR", "ORPHAN_CURR", "ORPHAN_PARENT",
-                    F.col("REPEATED_ROWS").cast("long")))
+        out.append(_metric(parent, table, "ORPHAN_PARENT", "ORPHANS"))
+    return out
+
+
+_KEY_METRICS = ("N_ROWS", "NULL_CURR", "ORPHAN_CURR", "ORPHAN_PARENT", "REPEATED_ROWS")
 
 
 def history_key_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +148,9 @@ def history_key_validation(spark: SparkSession, root: str) -> DataFrame:
     ids unknown to their parent table, and exact repeated rows.  The report is
     written under the shared folder and read back, so it is one durable table.
     """
-    report = _union([_key_report(spark, root, t) for t in HISTORY_TABLES])
+    metrics = _union([m for t in HISTORY_TABLES for m in _key_metrics(spark, root, t)])
+    report = metrics.groupBy("TABLE_NAME").agg(*[
+        F.max(F.when(F.col("METRIC") == m, F.col("VALUE"))).alias(m) for m in _KEY_METRICS])
     path = shared_path(spark, "key_validation", input_tag(root))
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
