@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions import category_value, clean_number, recency_weight
+from dossier.functions.sql_text import category, ident, number, recency_weight
 
 
 def _col(c: str | Column) -> Column:
@@ -24,23 +24,20 @@ def _col(c: str | Column) -> Column:
 
 def row_count(name: str) -> Column:
     """Number of rows in the group, repeated rows included."""
-    return F.count(F.lit(1)).alias(name)
+    return F.expr(f"count(1) AS {ident(name)}")
 
 
 def count_and_sum(value: str, count_name: str, sum_name: str) -> list[Column]:
     """Row count and total of ``value``; missing values are skipped and a group
     holding only missing values totals 0, not null."""
-    return [
-        row_count(count_name),
-        F.coalesce(F.sum(clean_number(value)), F.lit(0.0)).alias(sum_name),
-    ]
+    return [row_count(count_name),
+            F.expr(f"coalesce(sum({number(value)}), 0.0D) AS {ident(sum_name)}")]
 
 
 def numeric_means(columns: Mapping[str, str]) -> list[Column]:
     """Arithmetic mean of each source column (``{output: source}``), null and
     NaN skipped; null when nothing remains."""
-    return [F.avg(clean_number(F.col(src).cast("double"))).alias(out)
-            for out, src in columns.items()]
+    return [F.expr(f"avg({number(src)}) AS {ident(out)}") for out, src in columns.items()]
 
 
 def categorical_modes(columns: Mapping[str, str]) -> list[Column]:
@@ -51,7 +48,7 @@ def categorical_modes(columns: Mapping[str, str]) -> list[Column]:
     value and merges map-side partials, so its state is bounded by the
     column's cardinality, not by the group's size.
     """
-    return [F.mode(category_value(src), deterministic=True).alias(out)
+    return [F.expr(f"mode({category(src)}, true) AS {ident(out)}")
             for out, src in columns.items()]
 
 
@@ -68,16 +65,15 @@ def recency_weighted_means(time: str, columns: Mapping[str, str],
     w = recency_weight(time)
     out = []
     for name, src in columns.items():
-        x = clean_number(F.col(src).cast("double"))
-        usable = x.isNotNull() & w.isNotNull()
+        x = number(src)
+        usable = f"({x} IS NOT NULL AND {w} IS NOT NULL)"
         if nulls == "propagate":
-            num, den = F.sum(x * w), F.sum(w)
-            value = F.when(F.count_if(~usable) == 0, F.try_divide(num, den))
+            value = (f"CASE WHEN count_if(NOT {usable}) = 0 "
+                     f"THEN try_divide(sum({x} * {w}), sum({w})) END")
         else:
-            num = F.sum(F.when(usable, x * w))
-            den = F.sum(F.when(usable, w))
-            value = F.try_divide(num, den)
-        out.append(value.alias(name))
+            value = (f"try_divide(sum(CASE WHEN {usable} THEN {x} * {w} END), "
+                     f"sum(CASE WHEN {usable} THEN {w} END))")
+        out.append(F.expr(f"{value} AS {ident(name)}"))
     return out
 
 

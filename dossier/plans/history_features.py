@@ -17,24 +17,24 @@ form, and bureau balances are looked up on each applicant's *mean* bureau id.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.functions import clean_string, numeric_columns, safe_ratio, string_columns
+from dossier.functions import numeric_columns, safe_ratio, string_columns
+from dossier.functions.sql_text import ident, text
 from dossier.operators.aggregates import (
     categorical_modes,
     count_and_sum,
-    first_by,
     numeric_means,
     recency_weighted_means,
     row_count,
 )
 from dossier.operators.encoding import apply_vocabulary, fit_vocabulary
 from dossier.operators.joins import collision_names
-from dossier.operators.latest import latest_order, latest_per_key, latest_strings
+from dossier.operators.latest import latest_per_key
 from dossier.plans.credit_schema import (
     APPLICANTS,
     BUREAU,
@@ -55,22 +55,46 @@ from dossier.sources.tables import read_table
 
 NO_HISTORY = "NO_HISTORY"
 
+# Blocks that pick the newest row per applicant.
+_LATEST_BLOCKS = {"b05", "b07", "b09"}
+
 
 @dataclass
 class Block:
-    """One aggregate block: its child table, ``{base name: expression}`` and suffix."""
+    """One aggregate block: its child table, base names, expression factory and suffix.
+
+    Names are planned for every block, but expressions are only built for the
+    blocks a job uses.  ``make`` receives the aggregate column names to use;
+    a latest-row block makes one struct column whose fields are the outputs.
+    """
 
     name: str
     child: str
-    exprs: dict[str, Column]
+    bases: list[str]
+    make: Callable[[list[str]], list[Column]]
     suffix: str = ""
     fill: str | None = None
     fixed_names: bool = False
+    struct_output: bool = False
     final: dict[str, str] = field(default_factory=dict)
 
     def alias(self, base: str) -> str:
         return f"{self.name}__{base}"
 
+    @property
+    def struct_name(self) -> str:
+        return f"{self.name}__latest"
+
+    def agg_exprs(self) -> list[Column]:
+        if self.struct_output:
+            return self.make([self.struct_name])
+        return self.make([self.alias(b) for b in self.bases])
+
+    def output_sql(self, base: str) -> str:
+        if self.struct_output:
+            return f"{ident(self.struct_name)}.{ident(base)}"
+        return ident(self.alias(base))
+
 
 def ratio_columns(compat: bool = False) -> dict[str, Column]:
     """Credit/income, annuity/income and credit/annuity; null, never infinite,
@@ -83,13 +107,18 @@ def ratio_columns(compat: bool = False) -> dict[str, Column]:
     }
 
 
+def ratio_names(compat: bool = False) -> list[str]:
+    return ["LOAN_INCOME_RATIO", "ANNUITY_INCOME_RATIO",
+            "ANNUITY LENGTH" if compat else "ANNUITY_LENGTH"]
+
+
 def _averaged(df: DataFrame, compat: bool) -> list[str]:
     skip = [KEY] if compat else list(ID_COLUMNS)
     return numeric_columns(df, exclude=skip)
 
 
-def _one(exprs: list[Column], names: list[str]) -> dict[str, Column]:
-    return dict(zip(names, exprs))
+def _same(cols: list[str]) -> dict[str, str]:
+    return {c: c for c in cols}
 
 
 def plan_blocks(tables: Mapping[str, DataFrame], compat: bool = False,
@@ -110,39 +139,51 @@ def plan_blocks(tables: Mapping[str, DataFrame], compat: bool = False,
     bureau_means = _averaged(bureau, compat)
     pos_strings = string_columns(pos)
     inst_means = _averaged(inst, compat)
-
-    card_latest = latest_strings(MONTH, {c: c for c in card_strings}, tiebreak=[PREV_ID])
-    pos_latest = latest_strings(MONTH, {c: c for c in pos_strings}, tiebreak=[PREV_ID])
-
-    blocks = [
-        Block("b01", PREVIOUS, _one(count_and_sum("AMT_CREDIT", "_c", "_s"), count_names)),
-        Block("b02", PREVIOUS, _one(numeric_means({c: c for c in prev_means}), prev_means),
-              "_PAVG"),
-        Block("b03", PREVIOUS,
-              _one(categorical_modes({c: c for c in prev_strings}), prev_strings),
+    pos_weighted = list(POS_WEIGHTED_COLUMNS)
+
+    def named(cols: list[str], build):
+        return lambda names: build(dict(zip(names, cols)))
+
+    def latest(strings: list[str]):
+        def make(names: list[str]) -> list[Column]:
+            order = [f"-{ident(MONTH)}", ident(PREV_ID)]
+            for c in strings:
+                order += [f"isnull({ident(c)})", ident(c)]
+            values = {c: text(c) for c in strings}
+            return [F.expr(f"{latest_struct_sql(ident(MONTH), order, values)} AS {ident(names[0])}")]
+        return make
+
+    def bureau_latest(names: list[str]) -> list[Column]:
+        order = ["-`_bb_month`", ident(BUREAU_ID), "`_bb_status`"]
+        values = {MONTH: "`_bb_month`", "STATUS": "`_bb_status`"}
+        return [F.expr(f"{latest_struct_sql('`_bb_month`', order, values)} AS {ident(names[0])}")]
+
+    def counts(names: list[str]) -> list[Column]:
+        return [row_count(names[0])]
+
+    return [
+        Block("b01", PREVIOUS, count_names,
+              lambda names: count_and_sum("AMT_CREDIT", names[0], names[1])),
+        Block("b02", PREVIOUS, prev_means, named(prev_means, numeric_means), "_PAVG"),
+        Block("b03", PREVIOUS, prev_strings, named(prev_strings, categorical_modes),
               "_BAVG", fill=None if compat else NO_HISTORY),
-        Block("b04", CARDS,
-              _one(recency_weighted_means(MONTH, {c: c for c in card_means}, weighted_nulls),
-                   card_means),
+        Block("b04", CARDS, card_means,
+              named(card_means, lambda m: recency_weighted_means(MONTH, m, weighted_nulls)),
               "_CCAVG"),
-        Block("b05", CARDS, {c: card_latest.getField(c) for c in card_strings}, "_CCAVG"),
-        Block("b06", BUREAU, _one(numeric_means({c: c for c in bureau_means}), bureau_means),
-              "_BAVG"),
-        Block("b07", BUREAU, {MONTH: F.col("_bb_latest").getField(MONTH),
-                              "STATUS": F.col("_bb_latest").getField("STATUS")}, "_B_B"),
-        Block("b08", POS_CASH,
-              _one(recency_weighted_means(MONTH, {c: c for c in POS_WEIGHTED_COLUMNS},
-                                          weighted_nulls),
-                   list(POS_WEIGHTED_COLUMNS)), "_CAVG"),
-        Block("b09", POS_CASH, {c: pos_latest.getField(c) for c in pos_strings}, "_CAVG"),
-        Block("b10", INSTALMENTS, _one(numeric_means({c: c for c in inst_means}), inst_means),
-              "_IAVG"),
-        Block("b11", BUREAU, {f"{KEY}_CNT_BUREAU": row_count("_n")}, fixed_names=True),
-        Block("b12", CARDS, {f"{KEY}_CNT_CRED_CARD": row_count("_n")}, fixed_names=True),
-        Block("b13", POS_CASH, {f"{KEY}_CNT_POS_CASH": row_count("_n")}, fixed_names=True),
-        Block("b14", INSTALMENTS, {f"{KEY}_CNT_INSTALL": row_count("_n")}, fixed_names=True),
+        Block("b05", CARDS, card_strings, latest(card_strings), "_CCAVG", struct_output=True),
+        Block("b06", BUREAU, bureau_means, named(bureau_means, numeric_means), "_BAVG"),
+        Block("b07", BUREAU, [MONTH, "STATUS"], bureau_latest, "_B_B",
+              struct_output=not compat),
+        Block("b08", POS_CASH, pos_weighted,
+              named(pos_weighted, lambda m: recency_weighted_means(MONTH, m, weighted_nulls)),
+              "_CAVG"),
+        Block("b09", POS_CASH, pos_strings, latest(pos_strings), "_CAVG", struct_output=True),
+        Block("b10", INSTALMENTS, inst_means, named(inst_means, numeric_means), "_IAVG"),
+        Block("b11", BUREAU, [f"{KEY}_CNT_BUREAU"], counts, fixed_names=True),
+        Block("b12", CARDS, [f"{KEY}_CNT_CRED_CARD"], counts, fixed_names=True),
+        Block("b13", POS_CASH, [f"{KEY}_CNT_POS_CASH"], counts, fixed_names=True),
+        Block("b14", INSTALMENTS, [f"{KEY}_CNT_INSTALL"], counts, fixed_names=True),
     ]
-    return blocks
 
 
 def plan_names(applicant_columns: list[str], blocks: list[Block], compat: bool = False) -> list[str]:
@@ -151,12 +192,12 @@ def plan_names(applicant_columns: list[str], blocks: list[Block], compat: bool =
     Returns every output column name in order.  Collisions are judged against
     everything planned before, including columns later dropped.
     """
-    names = list(applicant_columns) + list(ratio_columns(compat))
+    names = list(applicant_columns) + ratio_names(compat)
     for b in blocks:
         if b.fixed_names:
-            b.final = {base: base for base in b.exprs}
+            b.final = {base: base for base in b.bases}
         else:
-            b.final = collision_names(names, list(b.exprs), KEY, b.suffix)
+            b.final = collision_names(names, b.bases, KEY, b.suffix)
         names += list(b.final.values())
     return names
 
@@ -176,10 +217,12 @@ def _bureau_with_latest_balance(bureau: DataFrame, balance: DataFrame) -> DataFr
     return bureau.join(per_credit, bureau[BUREAU_ID] == per_credit["_bb_id"], "left")
 
 
-def _bureau_latest_expr() -> Column:
-    order = [-F.col("_bb_month"), F.col(BUREAU_ID), F.col("_bb_status")]
-    values = {MONTH: F.col("_bb_month"), "STATUS": F.col("_bb_status")}
-    return first_by(order, values, where=F.col("_bb_month").isNotNull())
+def latest_struct_sql(time: str, order: list[str], values: dict[str, str]) -> str:
+    """SQL of a partial-aggregable "newest row" pick: the minimum over rows
+    with a non-null ``time`` of a struct of order keys followed by values."""
+    fields = [f"'_o{i}', {o}" for i, o in enumerate(order)]
+    fields += [f"'{k}', {v}" for k, v in values.items()]
+    return f"min(CASE WHEN {time} IS NOT NULL THEN named_struct({', '.join(fields)}) END)"
 
 
 def mean_id_bureau_latest(bureau: DataFrame, balance: DataFrame) -> DataFrame:
@@ -198,8 +241,8 @@ def mean_id_bureau_latest(bureau: DataFrame, balance: DataFrame) -> DataFrame:
 def _mode_codes(prev: DataFrame, modes: DataFrame, block: Block) -> DataFrame:
     """Replace each mode by the decimal text of its label code, the codes
     being fitted over all previous applications."""
-    columns = {block.alias(base): base for base in block.exprs}
-    vocab = fit_vocabulary(prev, {base: base for base in block.exprs})
+    columns = {block.alias(base): base for base in block.bases}
+    vocab = fit_vocabulary(prev, _same(block.bases))
     coded = apply_vocabulary(modes, vocab, columns, unseen=None)
     return coded.withColumns({c: F.col(c).cast("string") for c in columns})
 
@@ -220,56 +263,51 @@ def build_features(applicants: DataFrame, tables: Mapping[str, DataFrame],
         blocks_used = [b for b in blocks if b.name in only]
     else:
         blocks_used = blocks
-    ratios = ratio_columns(compat)
     want_ratios = only is None or "ratios" in only
+    ratios = ratio_columns(compat) if want_ratios else {}
 
     base_cols = list(applicants.columns) if with_applicant_columns else [KEY]
     out = applicants.select(*base_cols, *([v.alias(k) for k, v in ratios.items()]
                                           if want_ratios else []))
 
-    children = {}
+    # Blocks over one child table share one aggregation, except that the
+    # latest-row blocks (a struct minimum, which needs a sort-based aggregate)
+    # run over a narrow projection of their own so the wide numeric aggregates
+    # stay on the hash path.  Both come out partitioned by the applicant id.
+    groups: dict[tuple[str, bool], list[Block]] = {}
     for b in blocks_used:
-        children.setdefault(b.child, []).append(b)
+        if compat and b.name == "b07":
+            continue
+        groups.setdefault((b.child, b.name in _LATEST_BLOCKS), []).append(b)
 
-    bureau_compat = compat and any(b.name == "b07" for b in blocks_used)
-    for child_name, bs in children.items():
+    for (child_name, is_latest), bs in groups.items():
         child = tables[child_name]
-        if child_name == BUREAU:
-            if bureau_compat:
-                bs = [b for b in bs if b.name != "b07"]
-                if not bs:
-                    continue
-            elif any(b.name == "b07" for b in bs):
-                child = _bureau_with_latest_balance(child, tables[BUREAU_BALANCE])
-        agg_blocks = bs
-        exprs = []
-        for b in agg_blocks:
-            for base, e in b.exprs.items():
-                if b.name == "b07":
-                    e = _bureau_latest_expr().getField(base)
-                exprs.append(e.alias(b.alias(base)))
+        if child_name == BUREAU and is_latest:
+            child = _bureau_with_latest_balance(child, tables[BUREAU_BALANCE])
+        exprs = [e for b in bs for e in b.agg_exprs()]
         agg = child.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
-        mode_block = next((b for b in agg_blocks if b.name == "b03"), None)
+        mode_block = next((b for b in bs if b.name == "b03"), None)
         if compat and mode_block is not None:
             agg = _mode_codes(tables[PREVIOUS], agg, mode_block)
         out = out.join(agg, KEY, "left")
 
+    bureau_compat = compat and any(b.name == "b07" for b in blocks_used)
     if bureau_compat:
         b07 = next(b for b in blocks_used if b.name == "b07")
         lookup = mean_id_bureau_latest(tables[BUREAU], tables[BUREAU_BALANCE])
-        lookup = lookup.select(KEY, *[F.col(base).alias(b07.alias(base)) for base in b07.exprs])
+        lookup = lookup.select(KEY, *[F.col(base).alias(b07.alias(base)) for base in b07.bases])
         out = out.join(lookup, KEY, "left")
 
-    select = [F.col(c) for c in base_cols]
+    select = [ident(c) for c in base_cols]
     if want_ratios:
-        select += [F.col(c) for c in ratios]
+        select += [ident(c) for c in ratios]
     for b in blocks_used:
-        for base in b.exprs:
-            c = F.col(b.alias(base))
+        for base in b.bases:
+            c = b.output_sql(base)
             if b.fill is not None:
-                c = F.coalesce(c, F.lit(b.fill))
-            select.append(c.alias(b.final[base]))
-    return out.select(*select)
+                c = f"coalesce({c}, '{b.fill}')"
+            select.append(f"{c} AS {ident(b.final[base])}")
+    return out.selectExpr(*select)
 
 
 def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -290,3 +328,22 @@ def feature_block(spark: SparkSession, root: str, blocks: set[str],
     return build_features(read_table(spark, root, applicants), load_tables(spark, root), compat,
                           only=blocks, with_applicant_columns=False,
                           weighted_nulls=weighted_nulls)
+
+
+def build_applicant_features(spark: SparkSession, root: str) -> DataFrame:
+    """Wide feature table of the training applicants: applicant columns,
+    ratios and the fourteen history blocks, one row per applicant."""
+    return applicant_features(spark, root, APPLICANTS)
+
+
+def build_applicant_features_compat(spark: SparkSession, root: str) -> DataFrame:
+    """The original wide layout: averaged ids kept, modes as coded text and the
+    bureau-balance lookup on the mean bureau id."""
+    return applicant_features(spark, root, APPLICANTS, compat=True)
+
+
+def build_scoring_features(spark: SparkSession, root: str) -> DataFrame:
+    """The same wide features for the applicants awaiting a score."""
+    from dossier.plans.credit_schema import SCORING_APPLICANTS
+
+    return applicant_features(spark, root, SCORING_APPLICANTS)

@@ -5,6 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Schemas of source tables already read in a session, keyed by (application id,
+# path).  Source tables are read-only inputs; reusing their schema skips the
+# footer read and inference on every job, while files are still listed anew.
+_SCHEMAS: dict[tuple[str, str], StructType] = {}
 
 
 def table_path(root: str, name: str) -> str:
@@ -13,8 +19,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one Parquet source table; Catalyst prunes columns and pushes
+    filters into the scan."""
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
