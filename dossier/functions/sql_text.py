@@ -25,8 +25,9 @@ def text(col: str) -> str:
 
 
 def category(col: str) -> str:
-    """The string as a category, every missing form becoming 'NULL'."""
-    return f"coalesce({text(col)}, 'NULL')"
+    """The value as a text category, every missing form becoming 'NULL'."""
+    c = f"CAST({ident(col)} AS STRING)"
+    return f"coalesce(CASE WHEN {c} IN ('', 'NA') THEN NULL ELSE {c} END, 'NULL')"
 
 
 def recency_weight(month: str) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import category_value, clean_number
+from dossier.functions.sql_text import category, ident, number
 from dossier.operators.ordering import row_positions
 
 # Vocabularies up to this many entries are broadcast to every task; a larger
@@ -38,7 +39,7 @@ def long_values(df: DataFrame, key: str | Sequence[str] | None,
     feats = _as_features(df, columns)
     keys = [] if key is None else ([key] if isinstance(key, str) else list(key))
     pairs = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("FEATURE"), category_value(src).alias(value))
+        F.struct(F.lit(f).alias("FEATURE"), category_value(F.col(src).cast("string")).alias(value))
         for f, src in feats.items()]))
     return df.select(*keys, pairs.alias("_p")).select(*keys, "_p.FEATURE", f"_p.{value}")
 
@@ -60,38 +61,95 @@ def fit_vocabulary(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) ->
 
     Null, ``''`` and ``'NA'`` become the value ``'NULL'``; other strings are
     kept exactly.  Codes follow code-point order, from 0 without gaps, the same
-    codes as ``StringIndexer(stringOrderType='alphabetAsc')``.
+    codes as ``StringIndexer(stringOrderType='alphabetAsc')``.  The result is
+    checkpointed to the session's checkpoint folder: it is fitted state that
+    every encoded column looks up, so it is computed once and its lineage cut.
     """
-    return dense_codes(long_values(df, None, columns), "FEATURE", "VALUE")
+    return dense_codes(long_values(df, None, columns), "FEATURE", "VALUE").checkpoint(eager=True)
 
 
-def _maybe_broadcast(table: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(table) if table.count() <= max_rows else table
+# A column whose vocabulary has at most this many entries is coded by a literal
+# map lookup inside the projection; a larger one by a join.
+MAP_LOOKUP_MAX = 256
+
+
+def _sql_string(value: str) -> str:
+    """A Spark SQL string literal; every character outside plain ASCII letters,
+    digits and spaces is written as a UTF-16 escape, so any value round-trips."""
+    out = []
+    for ch in value:
+        if ch.isascii() and (ch.isalnum() or ch == " "):
+            out.append(ch)
+        else:
+            units = ch.encode("utf-16-be").hex().upper()
+            out.extend("\\u" + units[i:i + 4] for i in range(0, len(units), 4))
+    return "'" + "".join(out) + "'"
+
+
+def _map_lookup_sql(col: str, entries: list[tuple[str, int]], unseen: int | None) -> str:
+    keys = ", ".join(_sql_string(k) for k, _ in entries)
+    codes = ", ".join(str(int(c)) for _, c in entries)
+    lookup = (f"try_element_at(map_from_arrays(array({keys}), array({codes})), "
+              f"{category(col)})")
+    if unseen is not None:
+        lookup = f"coalesce({lookup}, {int(unseen)})"
+    return f"CAST({lookup} AS INT)"
 
 
 def apply_vocabulary(df: DataFrame, vocabulary: DataFrame,
                      columns: Mapping[str, str] | Sequence[str],
                      unseen: int | None = UNSEEN_CODE,
                      max_broadcast_rows: int = BROADCAST_VOCABULARY_ROWS) -> DataFrame:
-    """Replace each string column by its code in ``vocabulary``.
+    """Replace each categorical column by its code in ``vocabulary``.
 
     ``columns`` maps the output column to the vocabulary's FEATURE name (or
     lists columns encoded under their own names).  A value missing from the
-    vocabulary gets ``unseen`` (``-1`` by default).  The vocabulary is
-    broadcast after a size check, else joined by a shuffle.
+    vocabulary gets ``unseen`` (``-1`` by default).
+
+    Small per-column vocabularies (the usual case for categories) are looked
+    up in a literal map inside one projection: no join, no extra job.  A
+    larger vocabulary is joined, broadcast after a size check, else by a
+    shuffle, so no size of vocabulary is ever collected whole.
     """
     feats = _as_features(df, columns)
-    vocab = _maybe_broadcast(vocabulary.select("FEATURE", "VALUE", "CODE"), max_broadcast_rows)
-    out = df
+    vocab = vocabulary.select("FEATURE", "VALUE", "CODE")
+    wanted = sorted(set(feats.values()))
+    sizes = {r["FEATURE"]: r["count"] for r in
+             vocab.where(F.col("FEATURE").isin(wanted)).groupBy("FEATURE").count().collect()}
+    small = [f for f in wanted if sizes.get(f, 0) <= MAP_LOOKUP_MAX]
+    entries: dict[str, list[tuple[str, int]]] = {f: [] for f in small}
+    if small:
+        for r in vocab.where(F.col("FEATURE").isin(small)).collect():
+            entries[r["FEATURE"]].append((r["VALUE"], r["CODE"]))
     order = df.columns
-    for i, (col, feature) in enumerate(feats.items()):
-        v = (vocab.where(F.col("FEATURE") == feature)
-             .select(F.col("VALUE").alias(f"_v{i}"), F.col("CODE").alias(f"_c{i}")))
-        out = (out.withColumn(f"_k{i}", category_value(col))
-               .join(v, F.col(f"_k{i}") == F.col(f"_v{i}"), "left"))
-        code = F.col(f"_c{i}") if unseen is None else F.coalesce(F.col(f"_c{i}"), F.lit(unseen))
-        out = out.withColumn(col, code.cast("int")).drop(f"_k{i}", f"_v{i}", f"_c{i}")
-    return out.select(*order)
+    projected = {}
+    joined = []
+    for col, feature in feats.items():
+        if feature in entries:
+            projected[col] = _map_lookup_sql(col, sorted(entries[feature]), unseen)
+        else:
+            joined.append((col, feature))
+    out = df
+    if joined:
+        large = vocab.where(F.col("FEATURE").isin([f for _, f in joined]))
+        n_large = sum(sizes.get(f, 0) for _, f in joined)
+        for i, (col, feature) in enumerate(joined):
+            v = (large.where(F.col("FEATURE") == feature)
+                 .select(F.col("VALUE").alias(f"_v{i}"), F.col("CODE").alias(f"_c{i}")))
+            if n_large <= max_broadcast_rows:
+                v = F.broadcast(v)
+            out = (out.withColumn(f"_k{i}", category_value(F.col(col).cast("string")))
+                   .join(v, F.col(f"_k{i}") == F.col(f"_v{i}"), "left"))
+            code = F.col(f"_c{i}")
+            if unseen is not None:
+                code = F.coalesce(code, F.lit(unseen))
+            projected[col] = None
+            out = out.withColumn(col, code.cast("int"))
+    select = []
+    for c in order:
+        expr = projected.get(c)
+        select.append(f"{expr} AS {ident(c)}" if expr else ident(c))
+    return out.selectExpr(*select)
 
 
 # ------------------------------------------------------------------- scaling
@@ -101,24 +159,20 @@ def fit_scaling(df: DataFrame, columns: Sequence[str], fill: float | None = 0.0)
 
     With ``fill`` set, null and NaN count as that value (the zero fill that
     precedes scaling); with ``fill=None`` they are skipped.  STD is the
-    population deviation.  One aggregate over all columns, one row per column.
+    population deviation.  Values are unpivoted to ``(FEATURE, x)`` and
+    grouped by feature: a handful of aggregate functions however many columns,
+    and one partial row per feature per task before the shuffle.
     """
-    def val(c: str) -> Column:
-        x = clean_number(F.col(c).cast("double"))
-        return x if fill is None else F.coalesce(x, F.lit(float(fill)))
-
-    aggs = []
-    for i, c in enumerate(columns):
-        x = val(c)
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"),
-                 F.min(x).alias(f"a{i}"), F.max(x).alias(f"b{i}")]
-    row = df.agg(*aggs)
-    stats = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("FEATURE"), F.col(f"m{i}").alias("MEAN"),
-                 F.col(f"s{i}").alias("STD"), F.col(f"a{i}").alias("MIN"),
-                 F.col(f"b{i}").alias("MAX"))
-        for i, c in enumerate(columns)]))
-    return row.select(stats.alias("s")).select("s.*")
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "FEATURE string, MEAN double, STD double, MIN double, MAX double")
+    x = "CAST(x AS DOUBLE)" if fill is None else f"coalesce(x, {float(fill)!r}D)"
+    pairs = ", ".join(f"named_struct('f', {_sql_string(c)}, 'x', {number(c)})" for c in columns)
+    long = df.selectExpr(f"inline(array({pairs})) AS (f, x)")
+    return long.groupBy("f").agg(
+        F.expr(f"avg({x})").alias("MEAN"), F.expr(f"stddev_pop({x})").alias("STD"),
+        F.expr(f"min({x})").alias("MIN"), F.expr(f"max({x})").alias("MAX"),
+    ).withColumnRenamed("f", "FEATURE")
 
 
 def _stats_map(stats: DataFrame) -> dict[str, tuple]:

@@ -11,7 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dossier.functions import category_value, is_missing, string_columns
+from dossier.functions import category_value, string_columns
+from dossier.functions.sql_text import ident
+from dossier.operators.encoding import _sql_string
+
+
+def _missing_sql(df: DataFrame, name: str) -> str:
+    """SQL of the missing-value test of one column, by its type."""
+    kind = df.schema[name].dataType.typeName()
+    c = ident(name)
+    if kind in ("double", "float"):
+        return f"({c} IS NULL OR isnan({c}))"
+    if kind == "string":
+        return f"({c} IS NULL OR {c} IN ('', 'NA'))"
+    return f"({c} IS NULL)"
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None,
@@ -20,18 +33,21 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None,
 
     Missing means null or NaN for numbers and null, ``''`` or ``'NA'`` for
     strings.  With ``only_missing`` the columns without a missing cell are left
-    out.  The ratio divides by the table's row count.
+    out.  The ratio divides by the table's row count.  Each row is unpivoted
+    to one missing-flag per column and summed per column, so the aggregate
+    stays small however wide the table is.
     """
     cols = list(columns) if columns is not None else list(df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(is_missing(df, c)).alias(f"_m{i}") for i, c in enumerate(cols)]
-    row = df.agg(*aggs)
-    per_col = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("FEATURE"), F.col(f"_m{i}").alias("NULL_COUNT"))
-        for i, c in enumerate(cols)]))
-    out = row.select("_rows", per_col.alias("p")).select(
-        "p.FEATURE", F.col("p.NULL_COUNT").cast("long").alias("NULL_COUNT"),
-        (F.col("p.NULL_COUNT") / F.col("_rows")).alias("NULL_RATIO"))
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "FEATURE string, NULL_COUNT bigint, NULL_RATIO double")
+    flags = ", ".join(f"named_struct('f', {_sql_string(c)}, 'm', {_missing_sql(df, c)})"
+                      for c in cols)
+    counted = (df.selectExpr(f"inline(array({flags})) AS (f, m)").groupBy("f")
+               .agg(F.sum(F.col("m").cast("long")).alias("NULL_COUNT"),
+                    F.count(F.lit(1)).alias("_rows")))
+    out = counted.select(F.col("f").alias("FEATURE"), F.col("NULL_COUNT").cast("long"),
+                         (F.col("NULL_COUNT") / F.col("_rows")).alias("NULL_RATIO"))
     return out.where(F.col("NULL_COUNT") > 0) if only_missing else out
 
 
