@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dossier.functions.missing import MISSING_TOKENS
-
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write ``df`` with a header row and no index column, replacing ``path``.
@@ -30,8 +28,4 @@ def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """
     reader = spark.read.option("header", True).option("escape", '"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    return df
-
-
-__all__ = ["write_table", "read_csv_table", "MISSING_TOKENS"]
+    return reader.csv(path)
