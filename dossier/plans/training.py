@@ -160,8 +160,7 @@ def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: Prep
     n_inputs = input_width(continuous, widths)
 
     history_path = f"{out}/history"
-    done = spark.read.parquet(history_path).orderBy("ROUND").collect() \
-        if _exists(spark, history_path) else []
+    done = read_history(spark, history_path).collect() if _exists(spark, history_path) else []
     losses = [r["VAL_LOSS"] for r in done]
     _, stopped = early_stopping(losses, config.min_delta, config.patience)
     weights = None
@@ -187,9 +186,9 @@ def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: Prep
         losses.append(v["loss"])
         flags, stopped = early_stopping(losses, config.min_delta, config.patience)
         rows.append((rnd, t["loss"], v["loss"], v["accuracy"], v["auc"], flags[-1]))
-        spark.createDataFrame(rows, HISTORY_COLUMNS).coalesce(1).write.mode("overwrite") \
-            .parquet(f"{history_path}_next")
-        spark.read.parquet(f"{history_path}_next").write.mode("overwrite").parquet(history_path)
+        # One partition per round: a replayed round overwrites only itself.
+        spark.createDataFrame([rows[-1]], HISTORY_COLUMNS).drop("ROUND").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{history_path}/ROUND={rnd}")
         new_rounds += 1
     finished = stopped or len(rows) >= config.max_rounds
     if finished:
@@ -199,7 +198,14 @@ def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: Prep
         save_model(PipelineModel(stages=[*inputs.stages, model]), f"{out}/model")
     tr.unpersist()
     va.unpersist()
-    return spark.read.parquet(history_path).orderBy("ROUND")
+    return read_history(spark, history_path)
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The per-round history table, one row per completed round."""
+    df = spark.read.parquet(path)
+    return df.select(F.col("ROUND").cast("int").alias("ROUND"), "TRAIN_LOSS", "VAL_LOSS",
+                     "VAL_ACCURACY", "VAL_AUC", "IMPROVED").orderBy("ROUND")
 
 
 def fitted_run(spark: SparkSession, root: str, name: str,
@@ -219,7 +225,7 @@ def _clear_rounds(spark: SparkSession, out: str) -> None:
     model that this job wrote there before."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for part in ("history", "history_next", "checkpoints", "inputs", "model"):
+    for part in ("history", "checkpoints", "inputs", "model"):
         p = jvm.org.apache.hadoop.fs.Path(f"{out}/{part}")
         fs = p.getFileSystem(conf)
         if fs.exists(p):
@@ -265,7 +271,7 @@ def train_default_model(spark: SparkSession, root: str) -> DataFrame:
 def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
     """Per-round training and validation metrics of a run until validation loss stalls."""
     out = fitted_run(spark, root, "history")
-    return spark.read.parquet(f"{out}/history").orderBy("ROUND")
+    return read_history(spark, f"{out}/history")
 
 
 def fit_default_classifier(spark: SparkSession, root: str) -> DataFrame:
