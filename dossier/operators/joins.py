@@ -33,3 +33,14 @@ def attach_features(base: DataFrame, block: DataFrame, key: str,
     names = collision_names(base.columns, block.columns, key, suffix)
     renamed = block.withColumnsRenamed({k: v for k, v in names.items() if k != v})
     return base.join(renamed, on=key, how="left")
+
+
+def attach_labels(features: DataFrame, targets: DataFrame, key: str, label: str,
+                  name: str | None = None) -> DataFrame:
+    """Reunite feature rows with a label column of a target table by key.
+
+    Rows are matched on ``key``, never by position, so neither table's order
+    or partitioning matters; a feature row without a label keeps a null.
+    """
+    picked = targets.select(key, targets[label].alias(name or label))
+    return features.join(picked, key, "left")

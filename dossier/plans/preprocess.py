@@ -56,12 +56,30 @@ class PreprocessState:
         return cls(*(spark.read.parquet(f"{path}/{n}") for n in ("vocabulary", "catalog", "scaling")))
 
 
-def feature_columns(features: DataFrame, drop: tuple[str, ...] = (KEY, LABEL, PREV_ID, BUREAU_ID,
-                                                                    "SPLIT", "BUCKET")) -> list[str]:
-    """Candidate feature columns: everything but ids, label and split."""
+# Not features: ids, the label, the split, and the unnamed index column that
+# text files written with a row index carry.
+NON_FEATURES = (KEY, LABEL, PREV_ID, BUREAU_ID, "SPLIT", "BUCKET", "Unnamed: 0")
+
+
+def feature_columns(features: DataFrame, drop: tuple[str, ...] = NON_FEATURES) -> list[str]:
+    """Candidate feature columns: everything but ids, label, split and index."""
     return [c for c in features.columns if c not in drop]
 
 
+def normalized_names(columns: list[str]) -> dict[str, str]:
+    """Feature names with spaces replaced by underscores; two columns that
+    would end up with one name raise instead of silently merging."""
+    out: dict[str, str] = {}
+    seen: dict[str, str] = {}
+    for c in columns:
+        n = c.replace(" ", "_")
+        if n in seen:
+            raise ValueError(f"columns {seen[n]!r} and {c!r} both normalise to {n!r}")
+        seen[n] = c
+        out[c] = n
+    return out
+
+
 def fit_preprocessing(features: DataFrame, threshold: float = 0.8,
                       declared: tuple[str, ...] = DECLARED_CATEGORICALS,
                       split_col: str = "SPLIT", train_value: str = "train") -> PreprocessState:
@@ -79,7 +97,8 @@ def fit_preprocessing(features: DataFrame, threshold: float = 0.8,
     kept = [c for c in candidates if c in categorical or (c in numeric and c not in sparse)]
     continuous = [c for c in kept if c not in categorical]
     scaling = fit_scaling(train, continuous, fill=0.0)
-    rows = [(c, c.replace(" ", "_"), i, CATEGORICAL if c in categorical else CONTINUOUS)
+    names = normalized_names(kept)
+    rows = [(c, names[c], i, CATEGORICAL if c in categorical else CONTINUOUS)
             for i, c in enumerate(kept)]
     catalog = spark.createDataFrame(rows, "SOURCE string, FEATURE string, COLUMN_INDEX int, "
                                           "ROLE string")

@@ -143,3 +143,24 @@ def test_scalers_on_hand_cases(spark):
         assert math.isclose(z[k][0], v, abs_tol=1e-6) and z[k][1] == 0.0
     mm = {r["k"]: r["d"] for r in minmax_scale(df.where("k < 4"), ["d"], fill=None).collect()}
     assert mm == {1: 0.0, 2: 0.5, 3: 1.0}
+
+
+def test_attach_labels_by_key(spark):
+    from dossier.operators.joins import attach_labels, attach_features
+
+    feats = spark.createDataFrame([(2, 0.5), (1, 0.1), (3, 0.9)], "k long, x double")
+    target = spark.createDataFrame([(1, 0.0, 1.0), (2, 1.0, 0.0)], "k long, `0` double, `1` double")
+    got = {r["k"]: r["TARGET"] for r in attach_labels(feats.repartition(3), target, "k", "1",
+                                                       "TARGET").collect()}
+    assert got == {1: 1.0, 2: 0.0, 3: None}
+    block = spark.createDataFrame([(1, 7.0)], "k long, x double")
+    joined = attach_features(feats, block, "k", "_B")
+    assert joined.columns == ["k", "x", "x_B"]
+
+
+def test_name_clash_raises():
+    from dossier.plans.preprocess import normalized_names
+
+    assert normalized_names(["A B", "C"]) == {"A B": "A_B", "C": "C"}
+    with pytest.raises(ValueError):
+        normalized_names(["A B", "A_B"])
