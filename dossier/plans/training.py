@@ -126,9 +126,11 @@ def _scored(model, rows: DataFrame) -> DataFrame:
 def _round_metrics(model, train: DataFrame, val: DataFrame) -> dict[str, dict]:
     """Loss, accuracy and AUC on both splits, in one metrics pass each."""
     both = (_scored(model, train).withColumn("_g", F.lit("train"))
-            .unionByName(_scored(model, val).withColumn("_g", F.lit("validation"))))
+            .unionByName(_scored(model, val).withColumn("_g", F.lit("validation")))
+            .select("_g", LABEL, "SCORE").persist())
     m = {r["_g"]: r for r in binary_metrics(both, ["_g"], LABEL, "SCORE").collect()}
     auc = {r["_g"]: r["AUC"] for r in rank_auc(both, ["_g"], LABEL, "SCORE").collect()}
+    both.unpersist()
     return {g: {"loss": m[g]["LOG_LOSS"], "accuracy": m[g]["ACCURACY"], "auc": auc.get(g)}
             for g in m}
 
