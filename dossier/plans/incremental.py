@@ -11,7 +11,9 @@ record of merged ``SK_ID_PREV``s.  Merging an arrival:
 
 Both steps are deterministic functions of the stored rows and the arrival, so
 replaying an arrival, or rerunning after a stop between the steps, leaves the
-same table; only touched buckets are rewritten.
+same table; only touched buckets are rewritten.  Rows are shuffled to their
+bucket before each write, so a bucket is one file per write; choose
+``buckets`` so that one bucket of history is about a gigabyte.
 """
 
 from __future__ import annotations
@@ -50,10 +52,11 @@ def build_previous_slice(spark: SparkSession, applicants: DataFrame, previous: D
                          store: str, buckets: int = BUCKETS) -> DataFrame:
     """Write the history and the slice from a first load, replacing any in ``store``."""
     rows = _bucket(previous.where(F.col(KEY).isNotNull()), buckets).dropDuplicates([PREV_ID])
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/history")
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+        f"{store}/history")
     history = spark.read.parquet(f"{store}/history")
-    _slice_rows(_bucket(applicants, buckets), history).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(f"{store}/slice")
+    _slice_rows(_bucket(applicants, buckets), history).repartition("bucket").write \
+        .mode("overwrite").partitionBy("bucket").parquet(f"{store}/slice")
     return read_slice(spark, store)
 
 
@@ -71,12 +74,12 @@ def merge_previous_applications(spark: SparkSession, applicants: DataFrame, arri
     # Stage the touched partitions first: a table cannot be read and
     # overwritten by the same job.
     staged = f"{store}/_staged_history"
-    combined.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    combined.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{store}/history")
     history = spark.read.parquet(f"{store}/history").where(F.col("bucket").isin(touched))
     people = _bucket(applicants, buckets).where(F.col("bucket").isin(touched))
-    _slice_rows(people, history).write.mode("overwrite").option(
+    _slice_rows(people, history).repartition("bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{store}/slice")
     return read_slice(spark, store)
 
