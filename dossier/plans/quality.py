@@ -19,7 +19,6 @@ from dossier.operators.profiling import (
     covered_keys,
     null_profile,
     orphan_rows,
-    repeated_rows,
     sparse_columns,
     table_shape,
 )
@@ -120,15 +119,20 @@ def _metric(df: DataFrame, table: str, metric: str, value: str) -> DataFrame:
 def _key_metrics(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
     """``(TABLE_NAME, METRIC, VALUE)`` rows of one history table."""
     df = read_table(spark, root, table)
-    counts = repeated_rows(df)
-    out = [_metric(counts, table, "N_ROWS", "N_ROWS"),
-           _metric(counts, table, "REPEATED_ROWS", "REPEATED_ROWS")]
+    # Rows, repeats and null applicant ids in one pass: copies are counted per
+    # distinct row (map-side), then summed.
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    stats = [F.sum("_n").alias("N_ROWS"), F.sum(F.col("_n") - 1).alias("REPEATED_ROWS")]
+    if KEY in df.columns:
+        stats.append(F.sum(F.when(F.col(KEY).isNull(), F.col("_n")).otherwise(0))
+                     .alias("NULL_CURR"))
+    counts = copies.agg(*stats)
+    out = [_metric(counts, table, m, m) for m in counts.columns]
     if KEY in df.columns:
         applicants = (read_table(spark, root, APPLICANTS).select(KEY)
                       .unionByName(read_table(spark, root, SCORING_APPLICANTS).select(KEY)))
-        nulls = df.agg(F.count_if(F.col(KEY).isNull()).alias("n"))
-        out += [_metric(nulls, table, "NULL_CURR", "n"),
-                _metric(orphan_rows(df, KEY, applicants, KEY), table, "ORPHAN_CURR", "ORPHANS")]
+        out.append(_metric(orphan_rows(df, KEY, applicants, KEY), table, "ORPHAN_CURR",
+                           "ORPHANS"))
     if table in (CARDS, POS_CASH, INSTALMENTS):
         parent = orphan_rows(df, PREV_ID, read_table(spark, root, PREVIOUS), PREV_ID)
         out.append(_metric(parent, table, "ORPHAN_PARENT", "ORPHANS"))

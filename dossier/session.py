@@ -25,8 +25,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def shared_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared folder, one level per part."""
-    return "/".join([shared_root(spark), "dossier", *parts])
+    """A path under the shared folder, one level per part.  The library version
+    is part of the path, so output written by another version is never reused."""
+    from dossier import __version__
+
+    return "/".join([shared_root(spark), "dossier", __version__, *parts])
 
 
 def input_tag(root: str) -> str:
