@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from dossier.plans.credit_schema import KEY, LABEL
 from dossier.plans.preprocess import CATEGORICAL, CONTINUOUS
-from dossier.plans.training import prepare, run_dir
+from dossier.plans.training import new_run, prepare
 from dossier.sources.text_files import write_table
 
 
 def export_training_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the five files and return a manifest: name, path, rows, columns."""
-    out = run_dir(spark, root, "export")
+    out = new_run(spark, root, "export")
     prepared, state = prepare(spark, root, out)
     features = [c for c in prepared.columns if c not in (KEY, LABEL, "SPLIT")]
     t = F.col(LABEL)

@@ -12,6 +12,8 @@ checkpoint under the same rule.
 from __future__ import annotations
 
 import math
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -210,30 +212,42 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
                      "VAL_ACCURACY", "VAL_AUC", "IMPROVED").orderBy("ROUND")
 
 
+def new_run(spark: SparkSession, root: str, name: str) -> str:
+    """A fresh folder for one training run of job ``name``; runs never share one."""
+    stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
+    return f"{run_dir(spark, root, name)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _publish(spark: SparkSession, root: str, name: str, out: str) -> None:
+    """Record ``out`` as the latest completed run of job ``name``."""
+    spark.createDataFrame([(out,)], "RUN string").coalesce(1).write.mode("overwrite") \
+        .parquet(f"{run_dir(spark, root, name)}/latest")
+
+
+def latest_run(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder of the latest completed run of job ``name``, if any."""
+    pointer = f"{run_dir(spark, root, name)}/latest"
+    if not _exists(spark, pointer):
+        return None
+    out = spark.read.parquet(pointer).first()["RUN"]
+    return out if _exists(spark, f"{out}/model") else None
+
+
 def fitted_run(spark: SparkSession, root: str, name: str,
                config: TrainingConfig = TrainingConfig(), reuse: bool = False) -> str:
-    """Run (or, with ``reuse``, find) a complete training run; return its folder."""
-    out = run_dir(spark, root, name)
-    if reuse and _exists(spark, f"{out}/model") and _exists(spark, f"{out}/state"):
-        return out
+    """Run a complete training in a fresh folder, or with ``reuse`` find the
+    latest completed one; return its folder."""
+    if reuse:
+        found = latest_run(spark, root, name)
+        if found is not None:
+            return found
+    out = new_run(spark, root, name)
     prepared, state = prepare(spark, root, out)
-    _clear_rounds(spark, out)
     train_rounds(spark, out, prepared, state, config)
+    _publish(spark, root, name, out)
     return out
 
 
-def _clear_rounds(spark: SparkSession, out: str) -> None:
-    """Start a fresh run in ``out``: drop history, checkpoints, inputs and the
-    model that this job wrote there before."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for part in ("history", "checkpoints", "inputs", "model"):
-        p = jvm.org.apache.hadoop.fs.Path(f"{out}/{part}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            fs.delete(p, True)
-
-
 def score_prepared(spark: SparkSession, out: str, prepared: DataFrame) -> DataFrame:
     """Probability of default for model-ready rows, with the run's saved model."""
     state = PreprocessState.load(spark, f"{out}/state")
@@ -254,7 +268,7 @@ def split_metrics(scored: DataFrame) -> DataFrame:
 def prepare_training_table(spark: SparkSession, root: str) -> DataFrame:
     """Model-ready applicant table: ids dropped, text coded, sparse numeric
     features pruned, zero-filled and scaled, with state fitted on training rows."""
-    prepared, _ = prepare(spark, root, run_dir(spark, root, "prepare"))
+    prepared, _ = prepare(spark, root, new_run(spark, root, "prepare"))
     return prepared
 
 
@@ -286,9 +300,8 @@ def fit_default_classifier(spark: SparkSession, root: str) -> DataFrame:
 def resume_training_after_stop(spark: SparkSession, root: str) -> DataFrame:
     """Interrupt a run after two rounds, then resume it from its last
     checkpoint and finish under the same rule; returns the full history."""
-    out = run_dir(spark, root, "resumed")
+    out = new_run(spark, root, "resumed")
     prepared, state = prepare(spark, root, out)
-    _clear_rounds(spark, out)
     train_rounds(spark, out, prepared, state, stop_after=2)
     state = PreprocessState.load(spark, f"{out}/state")
     return train_rounds(spark, out, spark.read.parquet(f"{out}/prepared"), state)
@@ -331,7 +344,7 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 def assemble_model_input(spark: SparkSession, root: str) -> DataFrame:
     """Each applicant's model input vector: continuous features, then one block
     per categorical as wide as its training vocabulary."""
-    out = run_dir(spark, root, "inputs")
+    out = new_run(spark, root, "inputs")
     prepared, state = prepare(spark, root, out)
     continuous, widths = category_widths(state)
     train = prepared.where(F.col("SPLIT") == "train")
