@@ -22,15 +22,6 @@ def latest_order(time: str, tiebreak: Sequence[str] = (),
     return keys
 
 
-def latest_strings(time: str, columns: dict[str, str], tiebreak: Sequence[str] = ()) -> Column:
-    """Struct of the cleaned string ``columns`` (``{output: source}``) taken from
-    the newest row with a non-null ``time``; ties go to the smallest
-    ``tiebreak`` ids, then the smallest stored strings, nulls last."""
-    order = latest_order(time, tiebreak, list(columns.values()))
-    values = {out: clean_string(src) for out, src in columns.items()}
-    return first_by(order, values, where=F.col(time).isNotNull())
-
-
 def latest_per_key(child: DataFrame, key: str, time: str, columns: Sequence[str],
                    tiebreak: Sequence[str] = (), clean: bool = False) -> DataFrame:
     """One row per non-null key: ``time`` and ``columns`` of its newest row.
