@@ -1,0 +1,53 @@
+"""Encode a text by its space-delimited segments and remember each segment.
+
+Byte-level tokenisers split a text with a pattern before they merge bytes, and
+no match of that pattern runs from a character that isn't white space into one
+that is.  Such a place is a boundary of every tokenisation, so the segments
+between these places can be encoded alone and joined.  Most segments repeat,
+so a worker looks nearly all of them up.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+# The characters of Unicode's White_Space property.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+_SEGMENT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_WIDE_SPACE = re.compile(f"[{WHITE_SPACE}] ")
+
+
+class SegmentMemo:
+    """Maps segments to what ``encode`` gives for them, as bytes that can be joined.
+
+    ``encode`` takes a list of segments.  At most ``capacity`` short segments
+    are kept; frequent ones come early in any text, so the first ones stay.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 600_000,
+                 longest: int = 48) -> None:
+        self._encode, self._capacity, self._longest = encode, capacity, longest
+        self._known: dict[str, bytes] = {}
+
+    def lookup(self, segments: list[str]) -> bytes:
+        """The joined codes of ``segments``."""
+        known = self._known
+        try:
+            return b"".join([known[s] for s in segments])
+        except KeyError:
+            missing = [s for s in set(segments) if s not in known]
+        fresh = dict(zip(missing, self._encode(missing)))
+        found = b"".join([known[s] if s in known else fresh[s] for s in segments])
+        if len(known) < self._capacity:
+            known.update((s, c) for s, c in fresh.items() if len(s) <= self._longest)
+        return found
+
+
+def segments(text: str) -> list[str]:
+    """``text`` cut wherever white space follows another character."""
+    if text[:1] == " " or _WIDE_SPACE.search(text):
+        return _SEGMENT.findall(text)
+    first, *others = text.split(" ")
+    return [first, *[" " + s for s in others]] if first else []
