@@ -56,7 +56,7 @@ def sketch(items: np.ndarray) -> np.ndarray:
     for start in range(0, len(items), 1024):
         part = items[start:start + 1024, None] * _FACTORS
         np.minimum(least, part.min(axis=0), out=least)
-    value = -np.log1p(-(least.astype(np.float64) + 1) / (2.0**64 + 2048)) / RATE
+    value = -np.log1p(-np.minimum((least + 1.0) / 2.0**64, 1 - 1e-15)) / RATE
     return np.clip(np.floor(1 - np.log(value) / np.log(STEP)), 0, TOP + 1).astype(np.uint16)
 
 
