@@ -1,10 +1,13 @@
 """Ranks and running sums within groups, without one task per group.
 
 A window ``partitionBy(group).orderBy(...)`` sends a whole group to one task.
-These operators instead range-partition the rows by ``(group, order)``, work
-inside each partition, and add per-partition offsets taken from a table of
-one row per (partition, group).  Range partitions are contiguous in sort
-order, so that table has at most partitions + groups rows and is broadcast.
+These operators instead range-partition the rows by ``(group, order)`` and
+stamp each row with the number of its partition.  The stamped rows are stored
+with a reliable checkpoint before anything is derived from them: sampled range
+boundaries may differ between two runs of the same plan, so the partition
+numbers are only meaningful if both the per-partition totals and the rows they
+are added to come from one stored copy.  Range partitions are contiguous in
+sort order, so the totals have at most partitions + groups rows.
 """
 
 from __future__ import annotations
@@ -15,19 +18,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranged(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return df.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id())
+def _stamped(df: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ranged = df.repartitionByRange(*group, *order).withColumn("_part", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
 
 
-def _offsets(local: DataFrame, group: Sequence[str], sums: dict[str, str]) -> DataFrame:
-    """Per (partition, group): the totals of all earlier partitions of the group."""
-    per_part = local.groupBy("_part", *group).agg(
-        *[F.sum(src).alias(f"_t_{name}") for name, src in sums.items()])
-    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(
+def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                 columns: Sequence[str], prefix: str = "BEFORE_") -> DataFrame:
+    """For each row, the sums of ``columns`` over the rows of its group that
+    come strictly before it under ``order`` (``order`` unique within a group).
+    Null is a group of its own, and a null in ``columns`` counts as 0."""
+    group, order = list(group), list(order)
+    rows = _stamped(df, group, order)
+    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    return per_part.select("_part", *group, *[
-        F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
-        for name in sums])
+    earlier = Window.partitionBy(*group).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (rows.groupBy(F.col("_part").alias("_p"), *group)
+              .agg(*[F.sum(c).alias(f"_t{i}") for i, c in enumerate(columns)])
+              .select("_p", *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)],
+                      *[F.coalesce(F.sum(f"_t{i}").over(earlier), F.lit(0)).alias(f"_o{i}")
+                        for i in range(len(columns))]))
+    local = rows.select("*", *[F.coalesce(F.sum(c).over(inside), F.lit(0)).alias(f"_l{i}")
+                               for i, c in enumerate(columns)])
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(group):
+        same = same & local[g].eqNullSafe(F.col(f"_g{i}"))
+    return local.join(totals, same).select(
+        *df.columns, *[(F.col(f"_o{i}") + F.col(f"_l{i}")).alias(prefix + c)
+                       for i, c in enumerate(columns)])
 
 
 def row_positions(df: DataFrame, group: Sequence[str], order: Sequence[str],
@@ -37,29 +55,5 @@ def row_positions(df: DataFrame, group: Sequence[str], order: Sequence[str],
     ``order`` must be unique within a group (add the key as a last tie-break),
     so positions are a permutation of 0 .. n-1 independent of partitioning.
     """
-    group, order = list(group), list(order)
-    ranged = _ranged(df, group, order)
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)) - 1
-    ).withColumn("_one", F.lit(1))
-    offsets = _offsets(local, group, {"n": "_one"})
-    return (local.join(F.broadcast(offsets), ["_part", *group])
-            .withColumn(name, (F.col("_off_n") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_one", "_off_n"))
-
-
-def running_sums(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                 columns: Sequence[str], prefix: str = "BEFORE_") -> DataFrame:
-    """For each row, the sums of ``columns`` over the rows of its group that
-    come strictly before it under ``order`` (``order`` unique within a group)."""
-    group, order = list(group), list(order)
-    ranged = _ranged(df, group, order)
-    before = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.select("*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_l_{c}")
-                                 for c in columns])
-    offsets = _offsets(local, group, {c: c for c in columns})
-    out = local.join(F.broadcast(offsets), ["_part", *group])
-    out = out.select("*", *[(F.col(f"_off_{c}") + F.col(f"_l_{c}")).alias(prefix + c)
-                            for c in columns])
-    return out.drop("_part", *[f"_l_{c}" for c in columns], *[f"_off_{c}" for c in columns])
+    counted = running_sums(df.withColumn("_one", F.lit(1)), group, order, ["_one"], "_before")
+    return counted.select(*df.columns, F.col("_before_one").cast("long").alias(name))
