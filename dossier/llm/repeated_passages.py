@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -222,10 +222,10 @@ def _settled(groups: dict[int, dict[tuple[bytes, bytes], list]], window: int) ->
         ["doc_id", "text_hash", "start", "end"])
 
 
-def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
+def merged(spans: Iterable[dict] | None) -> list[tuple[int, int]]:
     """Spans in order, with those joined that touch or overlap."""
     out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans or []):
+    for start, end in sorted((s["start"], s["end"]) for s in ([] if spans is None else spans)):
         if out and start <= out[-1][1]:
             out[-1] = (out[-1][0], max(end, out[-1][1]))
         else:
