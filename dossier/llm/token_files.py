@@ -64,9 +64,22 @@ def _encoder(path: str):
     tokenizer = Tokenizer.from_file(path)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    opening = np.zeros(tokenizer.get_vocab_size(), bool)
+    opening[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
+
+    def whole(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode(parts: list[str]) -> list[bytes]:
+        """The ids of segments.  Those that start with their only space are encoded
+        as one text, in which each id that starts with a space opens a segment."""
+        joint = [p for p in parts if p.rfind(" ") == 0]
+        ids = whole("".join(joint))
+        starts = np.flatnonzero(opening[ids]).tolist()
+        codes, found = ids.tobytes(), {}
+        for part, a, b in zip(joint, starts, [*starts[1:], len(ids)]):
+            found[part] = codes[4 * a:4 * b]
+        return [found[p] if p in found else whole(p).tobytes() for p in parts]
 
     memo = SegmentMemo(encode)
 
@@ -74,68 +87,82 @@ def _encoder(path: str):
         if not text:
             return np.empty(0, "<u4")
         if any(s in text for s in special):
-            return np.frombuffer(encode([text])[0], "<u4")
+            return whole(text)
         return np.frombuffer(memo.lookup(segments(text)), "<u4")
 
     return ids
 
 
-def token_counts(docs: DataFrame, tokenizer: str, end_id: int = END_ID,
-                 text: str = "text") -> DataFrame:
-    """``(token, n)``: how often each id occurs in all texts, end ids included."""
+def _packed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The numbers that each row's ``n_tokens``, ``control`` and ``data`` hold."""
+    for n, control, data in zip(*(batch.column(c) for c in ("n_tokens", "control", "data"))):
+        yield unpack(control.as_py(), data.as_py(), n.as_py())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, total = _encoder(tokenizer), np.zeros(1, np.int64)
-        for batch in batches:
-            for value in batch.column(0):
-                seen = np.bincount(ids(value.as_py()), minlength=max(len(total), end_id + 1))
-                seen[end_id] += 1
-                seen[:len(total)] += total
-                total = seen
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
 
-    return (docs.select(text).mapInArrow(count, "token long, n long")
-            .groupBy("token").agg(F.sum("n").alias("n")))
+def _with_numbers(batch: pa.RecordBatch, numbers: Iterator[np.ndarray]) -> pa.RecordBatch:
+    """``doc_id`` of a batch and, packed, an array of numbers for each row."""
+    rows = [(len(x), *pack(x)) for x in numbers]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0), *(pa.array([r[i] for r in rows], kind) for i, kind in
+                            enumerate((pa.int64(), pa.binary(), pa.binary())))],
+        ["doc_id", "n_tokens", "control", "data"])
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
-                      doc_id: str = "doc_id", text: str = "text") -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode every text, append ``end_id`` to each, and write the files into ``folder``.
 
     A null or empty text is stored as its end id alone.  Repeated rows are
     stored as often as they come, rows without an id before all others.  Other
-    columns of ``docs`` are ignored.  The ranks, at most one per id of the
-    vocabulary, are the only thing that passes through the driver.
+    columns of ``docs`` are ignored.  Texts are encoded once, into the table
+    ``encoded``; the ranks follow from it.  They are at most one per id of the
+    vocabulary, and the only thing that passes through the driver.
     """
     spark = docs.sparkSession
-    ranked = [r["token"] for r in token_counts(docs, tokenizer, end_id, text)
-              .orderBy(F.desc("n"), "token").collect()]
+    packed = "doc_id long, n_tokens long, control binary, data binary"
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = _encoder(tokenizer)
+        for batch in batches:
+            yield _with_numbers(batch, (np.append(ids(t.as_py()), np.uint32(end_id))
+                                        for t in batch.column(1)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for numbers in _packed(batch):
+                seen = np.bincount(numbers, minlength=len(total))
+                seen[:len(total)] += total
+                total = seen
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+
+    (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, packed)
+     .write.option("compression", "zstd").parquet(f"{folder}/encoded"))
+    encoded = spark.read.parquet(f"{folder}/encoded")
+    counts = encoded.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    ranked = [r["token"] for r in counts.orderBy(F.desc("n"), "token").collect()]
     spark.createDataFrame(list(enumerate(ranked)), "rank long, token long").coalesce(1).write.parquet(
         f"{folder}/ranks")
     rank_of = np.zeros(max(ranked, default=0) + 1, "<u4")
     rank_of[ranked] = np.arange(len(ranked))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, shard, start = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for value in batch.column(1):
-                found = rank_of[np.append(ids(value.as_py()), np.uint32(end_id))]
-                rows.append((shard, start, len(found), *pack(found)))
-                start += len(found)
-            if rows:
-                parts = [pa.array(x, kind) for x, kind in zip(zip(*rows), (
-                    pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *parts],
-                    ["doc_id", "shard", "shard_start", "n_tokens", "control", "data"])
-
-    (docs.select(F.col(doc_id).cast("long").alias("doc_id"), text)
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, "doc_id long, shard int, shard_start long, n_tokens long, "
-                         "control binary, data binary")
-     .write.parquet(f"{folder}/shards"))
+            yield _with_numbers(batch, (rank_of[numbers] for numbers in _packed(batch)))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Number the ids of a shard, whose documents come in order."""
+        shard, start = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ends = start + np.cumsum(batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(ends), shard, np.int32)),
+                 pa.array(ends - batch.column(1).to_numpy()), *batch.columns],
+                ["shard", "shard_start", *batch.schema.names])
+            start = int(ends[-1]) if len(ends) else start
+
+    (encoded.mapInArrow(rank, packed).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(place, "shard int, shard_start long, " + packed).write.parquet(f"{folder}/shards"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +180,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [by_rank[unpack(c.as_py(), d.as_py(), n.as_py())].tobytes()
-                   for n, c, d in zip(*batch.columns[2:])]
+            ids = [by_rank[ranks].tobytes() for ranks in _packed(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())],
                                              ["doc_id", "start", "n_tokens", "ids"])
 
