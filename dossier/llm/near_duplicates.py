@@ -16,14 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.llm.components import connected_components
 from dossier.llm.substrings import mix, part_hashes, prefix_hashes
 
-REGISTERS = 128
-BAND = 4  # registers; 32 bands miss a pair of similarity 0.8 with probability 5e-8
+REGISTERS = 192
+BAND = 6  # registers; 32 bands miss a pair of similarity 0.8 with probability 6e-5, of 0.85 3e-7
 STEP = 1.001  # of the scale
 RATE = 20.0
 TOP = 2**16 - 2
@@ -93,10 +93,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest())
                 own = sketch(items)
                 registers.append(own.tobytes())
-                keys = own.reshape(-1, BAND).astype(np.uint64) @ (
-                    np.uint64(1) << np.arange(0, 16 * BAND, 16, dtype=np.uint64))
-                bands.append(mix(keys * np.uint64(64) + np.arange(len(keys), dtype=np.uint64)
-                                 + (keys >> np.uint64(58))).view(np.int64))
+                keys = np.arange(REGISTERS // BAND, dtype=np.uint64)
+                for column in own.reshape(-1, BAND).T:
+                    keys = mix(keys * np.uint64(3) + column)
+                bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(registers, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -160,10 +160,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
     member = filled.join(classes, "digest").select("doc_id", "first").distinct().checkpoint()
     sets = filled.join(member.where("doc_id = first").select("doc_id"), "doc_id", "left_semi")
-    banded = sets.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
-    shared = banded.join(buckets.where("n > 1"), "band").select("band", "hub", "doc_id").checkpoint()
-    spokes = shared.where("doc_id != hub").select(F.col("hub").alias("a"),
+    banded = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"),
+                                         F.count("*").alias("n")).where("n > 1")
+    shared = banded.join(buckets, "band").select(
+        "band", "doc_id", "n_shingles", "hub.doc_id", F.col("hub.n_shingles").alias("hub_size")
+    ).toDF("band", "doc_id", "size", "hub", "hub_size").checkpoint()
+
+    def able(a: str, b: str) -> Column:
+        """Whether sets of these sizes can be similar enough."""
+        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+    spokes = shared.where(able("size", "hub_size")).where("doc_id != hub").select(F.col("hub").alias("a"),
                                                   F.col("doc_id").alias("b")).distinct()
     links = _similar(spokes, sets, docs, words, percent).checkpoint()
     parts = connected_components(links)
@@ -173,10 +181,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return rows.join(own, node, "left").withColumn(name, F.coalesce(name, node))
 
     placed = part_of(part_of(shared, "hub", "hub_part"), "doc_id", "part").select(
-        "band", "doc_id", "hub", "part", "hub_part")
-    apart = placed.where("part != hub_part").select("band", F.col("doc_id").alias("x"),
-                                                    F.col("part").alias("x_part"))
-    across = (apart.join(placed, "band").where("part != x_part AND doc_id != hub")
+        "band", "doc_id", "size", "hub", "part", "hub_part").checkpoint()
+    apart = placed.where("part != hub_part").select(
+        "band", F.col("doc_id").alias("x"), F.col("size").alias("x_size"), F.col("part").alias("x_part"))
+    across = (apart.join(placed, "band")
+              .where((F.col("part") != F.col("x_part")) & (F.col("doc_id") != F.col("hub"))
+                     & able("size", "x_size"))
               .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
               .distinct())
     more = _similar(across, sets, docs, words, percent).checkpoint()
