@@ -14,13 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import category_value, clean_number
-from dossier.functions.sql_text import category, ident, number
+from dossier.functions.sql_text import number
 from dossier.operators.ordering import row_positions
 
-# Vocabularies up to this many entries are broadcast to every task; a larger
-# one is joined by a shuffle instead.
-BROADCAST_VOCABULARY_ROWS = 2_000_000
-
 UNSEEN_CODE = -1
 
 
@@ -68,11 +64,6 @@ def fit_vocabulary(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) ->
     return dense_codes(long_values(df, None, columns), "FEATURE", "VALUE").checkpoint(eager=True)
 
 
-# A column whose vocabulary has at most this many entries is coded by a literal
-# map lookup inside the projection; a larger one by a join.
-MAP_LOOKUP_MAX = 256
-
-
 def _sql_string(value: str) -> str:
     """A Spark SQL string literal; every character outside plain ASCII letters,
     digits and spaces is written as a UTF-16 escape, so any value round-trips."""
@@ -86,70 +77,26 @@ def _sql_string(value: str) -> str:
     return "'" + "".join(out) + "'"
 
 
-def _map_lookup_sql(col: str, entries: list[tuple[str, int]], unseen: int | None) -> str:
-    keys = ", ".join(_sql_string(k) for k, _ in entries)
-    codes = ", ".join(str(int(c)) for _, c in entries)
-    lookup = (f"try_element_at(map_from_arrays(array({keys}), array({codes})), "
-              f"{category(col)})")
-    if unseen is not None:
-        lookup = f"coalesce({lookup}, {int(unseen)})"
-    return f"CAST({lookup} AS INT)"
-
-
 def apply_vocabulary(df: DataFrame, vocabulary: DataFrame,
                      columns: Mapping[str, str] | Sequence[str],
-                     unseen: int | None = UNSEEN_CODE,
-                     max_broadcast_rows: int = BROADCAST_VOCABULARY_ROWS) -> DataFrame:
+                     unseen: int | None = UNSEEN_CODE) -> DataFrame:
     """Replace each categorical column by its code in ``vocabulary``.
 
     ``columns`` maps the output column to the vocabulary's FEATURE name (or
     lists columns encoded under their own names).  A value missing from the
     vocabulary gets ``unseen`` (``-1`` by default).
 
-    Small per-column vocabularies (the usual case for categories) are looked
-    up in a literal map inside one projection: no join, no extra job.  A
-    larger vocabulary is joined, broadcast after a size check, else by a
-    shuffle, so no size of vocabulary is ever collected whole.
+    Each column takes one left join, whatever the size of its vocabulary.
+    Spark chooses how to join from the sizes it measures.
     """
-    feats = _as_features(df, columns)
-    vocab = vocabulary.select("FEATURE", "VALUE", "CODE")
-    wanted = sorted(set(feats.values()))
-    sizes = {r["FEATURE"]: r["count"] for r in
-             vocab.where(F.col("FEATURE").isin(wanted)).groupBy("FEATURE").count().collect()}
-    small = [f for f in wanted if sizes.get(f, 0) <= MAP_LOOKUP_MAX]
-    entries: dict[str, list[tuple[str, int]]] = {f: [] for f in small}
-    if small:
-        for r in vocab.where(F.col("FEATURE").isin(small)).collect():
-            entries[r["FEATURE"]].append((r["VALUE"], r["CODE"]))
-    order = df.columns
-    projected = {}
-    joined = []
-    for col, feature in feats.items():
-        if feature in entries:
-            projected[col] = _map_lookup_sql(col, sorted(entries[feature]), unseen)
-        else:
-            joined.append((col, feature))
-    out = df
-    if joined:
-        large = vocab.where(F.col("FEATURE").isin([f for _, f in joined]))
-        n_large = sum(sizes.get(f, 0) for _, f in joined)
-        for i, (col, feature) in enumerate(joined):
-            v = (large.where(F.col("FEATURE") == feature)
-                 .select(F.col("VALUE").alias(f"_v{i}"), F.col("CODE").alias(f"_c{i}")))
-            if n_large <= max_broadcast_rows:
-                v = F.broadcast(v)
-            out = (out.withColumn(f"_k{i}", category_value(F.col(col).cast("string")))
-                   .join(v, F.col(f"_k{i}") == F.col(f"_v{i}"), "left"))
-            code = F.col(f"_c{i}")
-            if unseen is not None:
-                code = F.coalesce(code, F.lit(unseen))
-            projected[col] = None
-            out = out.withColumn(col, code.cast("int"))
-    select = []
-    for c in order:
-        expr = projected.get(c)
-        select.append(f"{expr} AS {ident(c)}" if expr else ident(c))
-    return out.selectExpr(*select)
+    coded, out = {}, df
+    for i, (col, feature) in enumerate(_as_features(df, columns).items()):
+        own = vocabulary.where(F.col("FEATURE") == feature).select(
+            F.col("VALUE").alias(f"_v{i}"), F.col("CODE").alias(f"_c{i}"))
+        out = out.join(own, category_value(F.col(col).cast("string")) == F.col(f"_v{i}"), "left")
+        code = F.col(f"_c{i}")
+        coded[col] = (code if unseen is None else F.coalesce(code, F.lit(unseen))).cast("int").alias(col)
+    return out.select(*[coded.get(c, df[c]) for c in df.columns])
 
 
 # ------------------------------------------------------------------- scaling

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,18 +76,22 @@ def threshold_bucket(score: str | Column, thresholds: int = 200) -> Column:
     return F.least(F.greatest(b, F.lit(0)), F.lit(k - 1))
 
 
-def histogram_auc(scored: DataFrame, by: Sequence[str], label: str, score: str | Column,
-                  bins: int = 1 << 20, name: str = "APPROX_AUC") -> DataFrame:
-    """AUC from a fixed histogram of scores in [0, 1] instead of an exact rank.
+def histogram_auc(scored: DataFrame, by: Sequence[str], label: str, score: str,
+                  bins: int = 1000, name: str = "APPROX_AUC") -> DataFrame:
+    """AUC from a histogram of scores instead of an exact rank.
 
-    Scores are counted per class in ``bins`` equal-width bins (one partial
-    aggregation, state bounded by ``bins``); pairs that share a bin count half.
-    The error is at most half the share of positive-negative pairs that share a
-    bin with different scores, about ``1 / bins`` for spread-out scores.
+    Bins end at quantiles of all scores, so each holds about ``1 / bins`` of the
+    rows wherever the scores lie; a more frequent score opens a bin.  Pairs that
+    share a bin count half, which bounds the error by about ``1 / bins``.
     """
-    b = F.least(F.greatest(F.floor(_col(score).cast("double") * F.lit(float(bins))),
-                           F.lit(0)), F.lit(bins - 1))
-    return rank_auc(scored, by, label, b, name)
+    shares = [i / bins for i in range(1, bins)]
+    edges = scored.agg(F.percentile_approx(score, shares, 10 * bins)).first()[0] or []
+    splits = [-math.inf, *sorted(set(edges) - {math.inf, -math.inf}), math.inf]
+    if len(splits) < 3:
+        return rank_auc(scored, by, label, score, name)
+    binned = Bucketizer(splits=splits, inputCol=score, outputCol="_bin").transform(
+        scored.select(*by, label, F.col(score).cast("double").alias(score)))
+    return rank_auc(binned, by, label, "_bin", name)
 
 
 def clip_probability(p: float, eps: float = EPSILON) -> float:

@@ -107,28 +107,19 @@ def covered_keys(entities: DataFrame, key: str, child: DataFrame) -> DataFrame:
 
 
 def approx_distinct_categories(df: DataFrame, columns: Sequence[str] | None = None,
-                               rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+                               log_entries: int = 14) -> DataFrame:
     """``(FEATURE, APPROX_DISTINCT)``: distinct categories of each string column,
     every missing form counting as one value.
 
-    One HyperLogLog++ pass sizes every column; columns estimated below
-    ``exact_below`` are then counted exactly by a second, map-side-distinct
-    pass over those columns only, so small vocabularies are exact and large
-    ones cost one sketch.
+    One pass keeps a sketch of ``2 ** log_entries`` hashes for each column.  A
+    count that fits is exact; a larger one has a standard error below 1 %.
     """
     cols = list(columns) if columns is not None else string_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame([], "FEATURE string, APPROX_DISTINCT double")
-    sketch = df.agg(*[F.approx_count_distinct(category_value(c), rsd).alias(f"_d{i}")
-                      for i, c in enumerate(cols)]).first()
-    estimates = {c: float(sketch[f"_d{i}"]) for i, c in enumerate(cols)}
-    small = [c for c in cols if estimates[c] < exact_below]
-    exact: dict[str, float] = {}
-    if small:
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("f"), category_value(c).alias("v")) for c in small]))
-        counted = (df.select(pairs.alias("p")).select("p.f", "p.v").distinct()
-                   .groupBy("f").count().collect())
-        exact = {r["f"]: float(r["count"]) for r in counted}
-    rows = [(c, exact.get(c, estimates[c])) for c in cols]
-    return df.sparkSession.createDataFrame(rows, "FEATURE string, APPROX_DISTINCT double")
+    sketches = df.agg(*[F.theta_sketch_agg(category_value(c), log_entries).alias(f"_d{i}")
+                        for i, c in enumerate(cols)])
+    return sketches.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("FEATURE"),
+                 F.theta_sketch_estimate(f"_d{i}").cast("double").alias("APPROX_DISTINCT"))
+        for i, c in enumerate(cols)])).alias("_r")).select("_r.*")

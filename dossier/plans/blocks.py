@@ -141,7 +141,7 @@ def previous_modes_compat(spark: SparkSession, root: str) -> DataFrame:
     """Original mode encoding: per applicant with previous applications and per
     text column, the decimal text of the winning value's label code, the codes
     being fitted over all previous applications."""
-    from dossier.operators.encoding import BROADCAST_VOCABULARY_ROWS, fit_vocabulary, long_values
+    from dossier.operators.encoding import fit_vocabulary, long_values
     from dossier.sources.tables import read_table
 
     prev = read_table(spark, root, PREVIOUS)
@@ -153,8 +153,7 @@ def previous_modes_compat(spark: SparkSession, root: str) -> DataFrame:
                  .join(applicants, "SK_ID_CURR"))
     long = long_values(modes.join(with_rows, "SK_ID_CURR"), "SK_ID_CURR", named)
     vocab = fit_vocabulary(prev, strings)
-    coded = long.join(F.broadcast(vocab) if vocab.count() <= BROADCAST_VOCABULARY_ROWS else vocab,
-                      ["FEATURE", "VALUE"], "inner")
+    coded = long.join(vocab, ["FEATURE", "VALUE"])
     return coded.select("SK_ID_CURR", "FEATURE", F.col("CODE").cast("string").alias("MODE_CODE"))
 
 

@@ -51,7 +51,6 @@ from dossier.plans.credit_schema import (
     PREV_ID,
     PREVIOUS,
 )
-from dossier.session import ensure_codegen_width
 from dossier.sources.tables import read_table
 
 NO_HISTORY = "NO_HISTORY"
@@ -308,7 +307,6 @@ def build_features(applicants: DataFrame, tables: Mapping[str, DataFrame],
             if b.fill is not None:
                 c = f"coalesce({c}, '{b.fill}')"
             select.append(f"{c} AS {ident(b.final[base])}")
-    ensure_codegen_width(applicants.sparkSession, len(select) + len(applicants.columns))
     return out.selectExpr(*select)
 
 

@@ -4,16 +4,17 @@ Loaded previous applications are kept once each, in a history table
 partitioned by a hash bucket of the applicant id; that table is also the
 record of merged ``SK_ID_PREV``s.  Merging an arrival:
 
-1. adds the arrival rows whose ``SK_ID_PREV`` is not yet recorded (checked
-   only inside the buckets the arrival touches);
-2. recomputes the slice rows of exactly those buckets from the history and
-   overwrites those slice partitions.
+1. replaces the recorded rows whose ``SK_ID_PREV`` arrives again, wherever they
+   are, and adds the new ones; an application that moves to another applicant,
+   or to none, leaves the first;
+2. recomputes the slice rows of exactly the buckets that this touches from the
+   history, and overwrites those slice partitions.
 
 Both steps are deterministic functions of the stored rows and the arrival, so
-replaying an arrival, or rerunning after a stop between the steps, leaves the
-same table; only touched buckets are rewritten.  Rows are shuffled to their
-bucket before each write, so a bucket is one file per write; choose
-``buckets`` so that one bucket of history is about a gigabyte.
+replaying the latest arrival, or rerunning after a stop between the steps,
+leaves the same table.  Rows are dealt out by bucket before each write, and a
+bucket that is too large for one task is split; choose ``buckets`` so that one
+bucket of history is about a gigabyte.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ def build_previous_slice(spark: SparkSession, applicants: DataFrame, previous: D
                          store: str, buckets: int = BUCKETS) -> DataFrame:
     """Write the history and the slice from a first load, replacing any in ``store``."""
     rows = _bucket(previous.where(F.col(KEY).isNotNull()), buckets).dropDuplicates([PREV_ID])
-    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+    rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(
         f"{store}/history")
     history = spark.read.parquet(f"{store}/history")
-    _slice_rows(_bucket(applicants, buckets), history).repartition("bucket").write \
+    _slice_rows(_bucket(applicants, buckets), history).hint("rebalance", "bucket").write \
         .mode("overwrite").partitionBy("bucket").parquet(f"{store}/slice")
     return read_slice(spark, store)
 
@@ -63,23 +64,30 @@ def build_previous_slice(spark: SparkSession, applicants: DataFrame, previous: D
 def merge_previous_applications(spark: SparkSession, applicants: DataFrame, arrival: DataFrame,
                                 store: str, buckets: int = BUCKETS) -> DataFrame:
     """Upsert ``arrival`` into the slice in ``store``; return the merged slice."""
+    arrival = arrival.dropDuplicates([PREV_ID])
     rows = _bucket(arrival.where(F.col(KEY).isNotNull()), buckets)
-    touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
+    history = spark.read.parquet(f"{store}/history")
+    replaced = history.join(arrival.select(PREV_ID), PREV_ID, "left_semi")
+    touched = sorted(r["bucket"] for r in
+                     rows.select("bucket").union(replaced.select("bucket")).distinct().collect())
     if not touched:
         return read_slice(spark, store)
-    history = spark.read.parquet(f"{store}/history").where(F.col("bucket").isin(touched))
-    fresh = (rows.join(history.select(PREV_ID, "bucket"), [PREV_ID, "bucket"], "left_anti")
-             .dropDuplicates([PREV_ID]))
-    combined = history.unionByName(fresh.select(*history.columns))
+    # An empty row keeps a bucket that all applications have left: overwriting
+    # partitions replaces only those that get rows.
+    kept = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    combined = (history.where(F.col("bucket").isin(touched) & F.col(PREV_ID).isNotNull())
+                .join(arrival.select(PREV_ID), PREV_ID, "left_anti").select(*history.columns)
+                .unionByName(rows.select(*history.columns))
+                .unionByName(kept, allowMissingColumns=True))
     # Stage the touched partitions first: a table cannot be read and
     # overwritten by the same job.
     staged = f"{store}/_staged_history"
-    combined.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    combined.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{store}/history")
     history = spark.read.parquet(f"{store}/history").where(F.col("bucket").isin(touched))
     people = _bucket(applicants, buckets).where(F.col("bucket").isin(touched))
-    _slice_rows(people, history).repartition("bucket").write.mode("overwrite").option(
+    _slice_rows(people, history).hint("rebalance", "bucket").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(f"{store}/slice")
     return read_slice(spark, store)
 

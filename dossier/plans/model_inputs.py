@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from dossier.functions import is_missing, safe_ratio
 from dossier.operators.encoding import (
-    BROADCAST_VOCABULARY_ROWS,
     UNSEEN_CODE,
     fit_scaling,
     fit_vocabulary,
@@ -53,8 +52,7 @@ def continuous_columns(df: DataFrame) -> list[str]:
 
 
 def _vocab_join(df: DataFrame, vocab: DataFrame, how: str) -> DataFrame:
-    v = F.broadcast(vocab) if vocab.count() <= BROADCAST_VOCABULARY_ROWS else vocab
-    return df.join(v, ["FEATURE", "VALUE"], how)
+    return df.join(vocab, ["FEATURE", "VALUE"], how)
 
 
 def _long(columns: dict[str, Column], key: str = KEY, value: str = "VALUE") -> Column:

@@ -26,7 +26,6 @@ from dossier.functions import numeric_columns, string_columns
 from dossier.functions.sql_text import ident
 from dossier.operators.encoding import apply_vocabulary, fit_scaling, fit_vocabulary
 from dossier.operators.profiling import null_profile
-from dossier.session import ensure_codegen_width
 from dossier.plans.credit_schema import (
     BUREAU_ID,
     DECLARED_CATEGORICALS,
@@ -125,5 +124,4 @@ def apply_preprocessing(features: DataFrame, state: PreprocessState,
             exprs.append(f"0.0D AS {out}")
         else:
             exprs.append(f"({x} - {float(mean)!r}D) / {float(std)!r}D AS {out}")
-    ensure_codegen_width(features.sparkSession, len(exprs) + len(features.columns))
     return coded.selectExpr(*exprs)

@@ -17,7 +17,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.linalg import Vectors
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +52,9 @@ HISTORY_COLUMNS = "ROUND int, TRAIN_LOSS double, VAL_LOSS double, VAL_ACCURACY d
 class TrainingConfig:
     seed: int = SEED
     max_rounds: int = 50
-    iterations_per_round: int = 10
+    iterations_per_round: int = 3  # few, so that early stopping ends near the best round
     min_delta: float = 0.01
     patience: int = 5
-    # Share of every weight removed before each round continues: a decoupled
-    # weight decay standing in for the L2 penalty the perceptron lacks, so
-    # the rounds after the best one do not drift into overfitting.
-    weight_decay: float = 0.25
 
 
 def early_stopping(val_losses: list[float], min_delta: float = 0.01,
@@ -179,8 +174,6 @@ def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: Prep
         if stop_after is not None and new_rounds >= stop_after:
             break
         rnd = len(rows) + 1
-        if weights is not None and config.weight_decay:
-            weights = Vectors.dense(weights.toArray() * (1.0 - config.weight_decay))
         mlp = classifier(n_inputs, "label", config.iterations_per_round, config.seed, weights)
         model = mlp.fit(tr)
         weights = model.weights

@@ -36,18 +36,3 @@ def input_tag(root: str) -> str:
     """A short stable name for an input folder, so that outputs derived from
     different inputs never share a path and reruns on the same input do."""
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-
-
-def ensure_codegen_width(spark: SparkSession, width: int) -> None:
-    """Let whole-stage code generation cover plans ``width`` columns wide.
-
-    Spark skips whole-stage codegen for operators with more output fields
-    than ``spark.sql.codegen.maxFields`` (100 by default); the wide feature
-    table exceeds it, and its join stage then runs far slower.  The limit is
-    only ever raised.  Spark still falls back by itself when a generated
-    method grows too large.
-    """
-    key = "spark.sql.codegen.maxFields"
-    current = int(spark.conf.get(key, "100"))
-    if width + 16 > current:
-        spark.conf.set(key, str(width + 16))
