@@ -52,9 +52,14 @@ HISTORY_COLUMNS = "ROUND int, TRAIN_LOSS double, VAL_LOSS double, VAL_ACCURACY d
 class TrainingConfig:
     seed: int = SEED
     max_rounds: int = 50
-    iterations_per_round: int = 3  # few, so that early stopping ends near the best round
+    iterations_per_round: int = 6  # few, so that early stopping ends near the best round
     min_delta: float = 0.01
     patience: int = 5
+    keep_improved: bool = False  # the last improving round's weights, not the last round's
+
+
+# The model that scores applicants must not be one that training has since overfitted.
+PRODUCTION = TrainingConfig(keep_improved=True)
 
 
 def early_stopping(val_losses: list[float], min_delta: float = 0.01,
@@ -169,7 +174,6 @@ def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: Prep
         weights = last.weights
     rows = [tuple(r) for r in done]
     new_rounds = 0
-    model = None
     while not stopped and len(rows) < config.max_rounds:
         if stop_after is not None and new_rounds >= stop_after:
             break
@@ -189,9 +193,8 @@ def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: Prep
         new_rounds += 1
     finished = stopped or len(rows) >= config.max_rounds
     if finished:
-        if model is None:
-            model = MultilayerPerceptronClassificationModel.load(
-                f"{out}/checkpoints/round_{rows[-1][0]:03d}")
+        kept = max(r[0] for r in rows if r[5] or not config.keep_improved)
+        model = MultilayerPerceptronClassificationModel.load(f"{out}/checkpoints/round_{kept:03d}")
         save_model(PipelineModel(stages=[*inputs.stages, model]), f"{out}/model")
     tr.unpersist()
     va.unpersist()
@@ -271,7 +274,7 @@ def train_default_model(spark: SparkSession, root: str) -> DataFrame:
     Writes the held-out test rows with their label, a checkpoint after every
     round, the per-round history and the final model under the run folder.
     """
-    out = fitted_run(spark, root, "default")
+    out = fitted_run(spark, root, "default", PRODUCTION)
     prepared = spark.read.parquet(f"{out}/prepared")
     prepared.where(F.col("SPLIT") == "test").write.mode("overwrite").parquet(f"{out}/test_rows")
     return split_metrics(score_prepared(spark, out, prepared))
@@ -310,7 +313,7 @@ def scoring_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
 def score_new_applicants(spark: SparkSession, root: str) -> DataFrame:
     """Probability of default of every applicant awaiting a decision, from the
     saved model and training-fitted state; written as a table."""
-    out = fitted_run(spark, root, "default", reuse=True)
+    out = fitted_run(spark, root, "default", PRODUCTION, reuse=True)
     scores = score_prepared(spark, out, scoring_rows(spark, root, out)).select(KEY, "SCORE")
     path = f"{out}/scores"
     scores.write.mode("overwrite").parquet(path)
@@ -318,19 +321,23 @@ def score_new_applicants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
-    """Score applicants awaiting a decision with the fitted model, then again
-    with the model and state reloaded from storage in a new session."""
-    out = fitted_run(spark, root, "default", reuse=True)
+    """Score applicants awaiting a decision with the model in memory, save it and
+    its state, and score them again with both reloaded in a new session."""
+    out = fitted_run(spark, root, "default", PRODUCTION, reuse=True)
     rows = scoring_rows(spark, root, out)
     state = PreprocessState.load(spark, f"{out}/state")
     _, widths = category_widths(state)
-    saved = _scored(load_model(f"{out}/model"), with_category_slots(rows, widths))
-    saved = saved.select(KEY, F.col("SCORE").alias("SCORE_SAVED"))
+    model = load_model(f"{out}/model")
+    before = _scored(model, with_category_slots(rows, widths)).select(
+        KEY, F.col("SCORE").alias("SCORE_SAVED"))
+    copy = f"{out}/saved-{uuid.uuid4().hex[:8]}"
+    state.save(f"{copy}/state")
+    save_model(model, f"{copy}/model")
     fresh = spark.newSession()
-    reloaded = score_prepared(fresh, out, scoring_rows(fresh, root, out))
-    reloaded = reloaded.select(KEY, F.col("SCORE").alias("SCORE_RELOADED"))
-    path = f"{out}/rescored"
-    saved.join(reloaded, KEY).write.mode("overwrite").parquet(path)
+    after = score_prepared(fresh, copy, scoring_rows(fresh, root, copy)).select(
+        KEY, F.col("SCORE").alias("SCORE_RELOADED"))
+    path = f"{copy}/scores"
+    before.join(after, KEY).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
