@@ -100,7 +100,7 @@ def test_held_out_accuracy_at_scale(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.1"
     out = f"{scratch}/run"
     prepared, state = training.prepare(spark, root, out)
-    training.train_rounds(spark, out, prepared, state)
+    training.train_rounds(spark, out, prepared, state, training.PRODUCTION)
     metrics = {r["SPLIT"]: r for r in training.split_metrics(
         training.score_prepared(spark, out, prepared)).collect()}
     train, test = metrics["train"], metrics["test"]
