@@ -28,6 +28,8 @@ STEP = 1.001  # of the scale
 RATE = 20.0
 TOP = 2**16 - 2
 DOUBT = 25.0  # how much less likely (as a logarithm) than the best a similarity may be
+TILE_SETS = 256  # sets on each side of a tile, about
+TILE_ITEMS = 1 << 21  # shingles on each side of a tile, about
 
 _FACTORS = np.random.default_rng(11).integers(0, 2**63, REGISTERS, dtype=np.uint64) * 2 + 1
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -106,6 +108,19 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         build, "doc_id long, n_shingles long, digest binary, registers binary, bands array<long>")
 
 
+def full_sets(docs: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """``(doc_id, items)``, all shingles of the documents whose ids ``asked`` has."""
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(t.as_py(), words).view(np.int64) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "items"])
+
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi")
+            .dropDuplicates(["doc_id"]).mapInArrow(full, "doc_id long, items array<long>"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
              percent: int) -> DataFrame:
     """Of the pairs ``(a, b)``, those that are at least ``percent`` similar."""
@@ -123,24 +138,84 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
                 yield batch.select(["a", "b"]).filter(
                     pa.array(plausible(a, b, *sizes, percent / 100)))
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t.as_py(), words).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "items"])
-
     likely = (pairs.join(side("a", sets, "registers", "n_shingles"), "a")
               .join(side("b", sets, "registers", "n_shingles"), "b")
               .mapInArrow(screen, "a long, b long").checkpoint())
-    asked = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    items = (docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi")
-             .dropDuplicates(["doc_id"]).mapInArrow(full, "doc_id long, items array<long>"))
+    asked = likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))
+    items = full_sets(docs, asked, words)
     common = F.size(F.array_intersect("items_a", "items_b"))
     return (likely.join(side("a", items, "items"), "a").join(side("b", items, "items"), "b")
             .where(100 * common >= percent * (F.size("items_a") + F.size("items_b") - common))
             .select("a", "b"))
 
 
+def common_items(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many items each set on the left shares with each on the right."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(shared), 4096):
+        part = shared[start:start + 4096]
+        has = [np.array([np.isin(part, own, assume_unique=True) for own in side], np.float32)
+               for side in (left, right)]
+        counts += (has[0] @ has[1].T).astype(np.int64)
+    return counts
+
+
+def _links_across(rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between the components of documents in one ``area``.
+
+    ``rows`` has ``(area, doc_id, size, part)``; documents whose part is not the
+    area's own are compared with all others there.  Both sides are dealt into
+    tiles of limited size, and a tile returns no pairs of documents, but for each
+    part the smallest one that links lead to.
+    """
+    stray = F.col("part") != F.col("area")
+
+    def tiles(own: Column) -> Column:
+        """Into how many tiles the rows go for which ``own`` holds."""
+        count = F.count(F.when(own, 1)) / TILE_SETS
+        return F.ceil(F.greatest(count, F.sum(F.when(own, F.col("size"))) / TILE_ITEMS))
+
+    areas = (rows.groupBy("area").agg(tiles(stray).alias("tall"), tiles(F.lit(True)).alias("wide"),
+                                      F.min("part").alias("low"), F.max("part").alias("high"))
+             .where("low < high").select("area", "tall", "wide"))
+    open_rows = rows.join(areas, "area").checkpoint()
+    full = open_rows.join(full_sets(docs, open_rows.select("doc_id"), words), "doc_id")
+
+    def dealt(side: DataFrame, is_left: bool) -> DataFrame:
+        own, other = ("tall", "wide") if is_left else ("wide", "tall")
+        return (side.withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col(own)))
+                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+                .select("area", F.col("own" if is_left else "other").alias("row"),
+                        F.col("other" if is_left else "own").alias("column"),
+                        F.lit(is_left).alias("is_left"), "part", "items"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        is_left = tile["is_left"].to_numpy()
+        part = tile["part"].to_numpy()
+        items = [i.values.to_numpy() for i in tile["items"]]
+        sides = [np.flatnonzero(is_left), np.flatnonzero(~is_left)]
+        low = part.copy()
+        if len(sides[0]) and len(sides[1]):
+            left, right = ([items[i] for i in side] for side in sides)
+            common = common_items(left, right)
+            sizes = np.array([len(i) for i in items])
+            union = sizes[sides[0]][:, None] + sizes[sides[1]][None, :] - common
+            linked = 100 * common >= percent * union
+            while True:
+                before = low.copy()
+                for one, two, links in ((*sides, linked), (*sides[::-1], linked.T)):
+                    heard = np.where(links, low[two][None, :], np.iinfo(np.int64).max).min(axis=1)
+                    low[one] = np.minimum(low[one], heard)
+                if (low == before).all():
+                    break
+        moved = low != part
+        return pa.table({"a": low[moved], "b": part[moved]})
+
+    return (dealt(full.where(stray), True).union(dealt(full, False))
+            .groupBy("area", "row", "column").applyInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` of each row of ``docs``.
 
@@ -151,9 +226,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets are one class, and only a class's smallest id is
     compared.  Each member of a band's bucket is first compared with the
-    bucket's smallest member.  What that leaves in different components is
-    compared across components, so a bucket of copies of one text costs as many
-    comparisons as it has members, and no link is left out.
+    bucket's smallest member.  Members that this leaves in other components are
+    compared with all others there, in tiles, so that no link is left out.  A
+    bucket of copies of one text costs as many comparisons as it has members;
+    one of texts that are almost similar enough costs their number squared.
     """
     signed = sketches(docs, words).checkpoint()
     filled = signed.where("n_shingles > 0")
@@ -180,19 +256,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         own = parts.select(F.col("node").alias(node), F.col("component").alias(name))
         return rows.join(own, node, "left").withColumn(name, F.coalesce(name, node))
 
-    placed = part_of(part_of(shared, "hub", "hub_part"), "doc_id", "part").select(
-        "band", "doc_id", "size", "hub", "part", "hub_part").checkpoint()
-    apart = placed.where("part != hub_part").select(
-        "band", F.col("doc_id").alias("x"), F.col("size").alias("x_size"), F.col("part").alias("x_part"))
-    across = (apart.join(placed, "band")
-              .where((F.col("part") != F.col("x_part")) & (F.col("doc_id") != F.col("hub"))
-                     & able("size", "x_size"))
-              .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-              .distinct())
-    more = _similar(across, sets, docs, words, percent).checkpoint()
-    if not more.isEmpty():
-        parts = connected_components(links.union(more))
-    found = part_of(member.withColumnRenamed("first", "node"), "node", "component")
+    met = part_of(part_of(shared.where("doc_id != hub"), "hub", "area"), "doc_id", "part")
+    more = _links_across(met.select("area", "doc_id", "size", "part").distinct(), docs, words,
+                         percent).checkpoint()
+    joined = connected_components(more).withColumnsRenamed({"node": "part", "component": "whole"})
+    found = (part_of(member, "first", "part").join(joined, "part", "left")
+             .withColumn("component", F.coalesce("whole", "part")))
     return (signed.select("doc_id", "n_shingles")
             .join(found.select("doc_id", "component"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

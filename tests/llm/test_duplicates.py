@@ -42,6 +42,17 @@ def test_cut_texts_keep_whole_characters(spark):
     assert cut == {0: "aéb", 1: "cèd", 2: None}
 
 
+def brute_force_components(texts, words, percent):
+    sets = [set(near_duplicates.shingles(t, words).tolist()) for t in texts]
+    part = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
+                low, high = sorted((part[i], part[j]))
+                part = [low if p == high else p for p in part]
+    return dict(enumerate(part))
+
+
 def test_near_duplicates(spark):
     rng = random.Random(5)
     texts = [" ".join(rng.choice("abcdefghij") * 3 + str(rng.randrange(99)) for _ in range(80))
@@ -52,19 +63,29 @@ def test_near_duplicates(spark):
             words[i] = "changed"
             texts.append(" ".join(words))
     texts += [texts[0].upper(), None, "", " ", "one", "One", "two words"]
-    sets = [set(near_duplicates.shingles(t, 5).tolist()) for t in texts]
-    part = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                low, high = sorted((part[i], part[j]))
-                part = [low if p == high else p for p in part]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = near_duplicates.near_duplicates(docs).collect()
-    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(part))
+    assert {r["doc_id"]: r["component_id"] for r in rows} == brute_force_components(texts, 5, 80)
     assert near_duplicates.near_duplicates(docs.where("false")).isEmpty()
 
 
+def test_links_between_texts_that_their_bucket_s_first_is_not_similar_to(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 7)
+    rng = random.Random(8)
+    base = [f"word{i}" for i in range(120)]
+    texts = []
+    for n in range(70):  # invented: one text with few to many words changed, some of them alike
+        own = list(base)
+        for i in rng.sample(range(0, 120, 4), rng.randrange(1, 12)):
+            own[i] = f"other{i}" if n % 2 else f"own{n}"
+        texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = brute_force_components(texts, 3, 85)
+    assert 3 < len(set(expected.values())) < 70
+    rows = near_duplicates.near_duplicates(docs, 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == expected
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
