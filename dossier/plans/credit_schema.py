@@ -51,6 +51,27 @@ DECLARED_CATEGORICALS = DECLARED_APPLICANT_CATEGORICALS + (
     "NAME_CONTRACT_STATUS_CCAVG", "STATUS", "NAME_CONTRACT_STATUS_CAVG",
 )
 
+# Columns of the original wide table that its 200-column feature layout leaves
+# out: ids, the label, and numbers that were more than 80 % empty.
+NOT_IN_ORIGINAL_LAYOUT = (
+    "SK_ID_CURR", "TARGET", "SK_ID_PREV", "SK_ID_BUREAU", "RATE_INTEREST_PRIMARY",
+    "RATE_INTEREST_PRIVILEGED", "AMT_DRAWINGS_ATM_CURRENT", "AMT_DRAWINGS_OTHER_CURRENT",
+    "AMT_DRAWINGS_POS_CURRENT", "AMT_INST_MIN_REGULARITY", "AMT_PAYMENT_CURRENT",
+    "CNT_DRAWINGS_ATM_CURRENT", "CNT_DRAWINGS_OTHER_CURRENT", "CNT_DRAWINGS_POS_CURRENT",
+    "CNT_INSTALMENT_MATURE_CUM", "MONTHS_BALANCE_B_B",
+)
+
+# 0-based positions, in that layout, of the applicants' categorical columns.
+# The other columns fill the places between them in the order of the tables.
+ORIGINAL_POSITIONS = {
+    "NAME_CONTRACT_TYPE": 0, "CODE_GENDER": 1, "FLAG_OWN_CAR": 2, "FLAG_OWN_REALTY": 3,
+    "NAME_TYPE_SUITE": 9, "NAME_INCOME_TYPE": 10, "NAME_EDUCATION_TYPE": 11,
+    "NAME_FAMILY_STATUS": 12, "NAME_HOUSING_TYPE": 13, "OCCUPATION_TYPE": 26,
+    "WEEKDAY_APPR_PROCESS_START": 30, "HOUR_APPR_PROCESS_START": 31, "ORGANIZATION_TYPE": 38,
+    "FONDKAPREMONT_MODE": 84, "HOUSETYPE_MODE": 85, "WALLSMATERIAL_MODE": 87,
+    "EMERGENCYSTATE_MODE": 88,
+}
+
 # Text columns of each table; every other non-id column is a number.
 STRING_COLUMNS = {
     APPLICANTS: (

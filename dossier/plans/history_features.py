@@ -46,6 +46,8 @@ from dossier.plans.credit_schema import (
     INSTALMENTS,
     KEY,
     MONTH,
+    NOT_IN_ORIGINAL_LAYOUT,
+    ORIGINAL_POSITIONS,
     POS_CASH,
     POS_WEIGHTED_COLUMNS,
     PREV_ID,
@@ -336,10 +338,21 @@ def build_applicant_features(spark: SparkSession, root: str) -> DataFrame:
     return applicant_features(spark, root, APPLICANTS)
 
 
+def original_layout(columns: list[str]) -> list[str]:
+    """The features among ``columns`` at their places in the original layout."""
+    kept = [c for c in columns if c not in NOT_IN_ORIGINAL_LAYOUT]
+    placed = {ORIGINAL_POSITIONS[c]: c for c in kept if c in ORIGINAL_POSITIONS}
+    others = iter([c for c in kept if c not in ORIGINAL_POSITIONS])
+    return [placed[i] if i in placed else next(others) for i in range(len(kept))]
+
+
 def build_applicant_features_compat(spark: SparkSession, root: str) -> DataFrame:
-    """The original wide layout: averaged ids kept, modes as coded text and the
-    bureau-balance lookup on the mean bureau id."""
-    return applicant_features(spark, root, APPLICANTS, compat=True)
+    """The original 200-column feature layout, one row per training applicant:
+    averaged ids kept, modes as coded text and the bureau-balance lookup on the
+    mean bureau id.  Names have underscores for spaces."""
+    wide = applicant_features(spark, root, APPLICANTS, compat=True)
+    return wide.selectExpr(*[f"{ident(c)} AS {ident(c.replace(' ', '_'))}"
+                             for c in original_layout(wide.columns)])
 
 
 def build_scoring_features(spark: SparkSession, root: str) -> DataFrame:
