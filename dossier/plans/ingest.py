@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from dossier.plans.credit_schema import ID_COLUMNS, SOURCE_TABLES, STRING_COLUMNS, declared_type
-from dossier.session import input_tag, shared_path
+from dossier.session import new_run_path
 from dossier.sources.staging import check_schema, stage_table
 from dossier.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def ingest_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
     """Staged tables, quarantined rows and the load report of the tables under ``root``."""
-    return ingest_tables(spark, root, shared_path(spark, "staging", input_tag(root)))
+    return ingest_tables(spark, root, new_run_path(spark, root, "staging"))
 
 
 def _ingest_sql(t: str) -> str:

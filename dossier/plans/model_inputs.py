@@ -29,7 +29,7 @@ from dossier.plans.credit_schema import (
     STRING_COLUMNS,
 )
 from dossier.plans.sql_helpers import cat, num, q, ratio
-from dossier.session import input_tag, shared_path
+from dossier.session import new_run_path
 from dossier.sources.tables import read_table
 
 SEED = 42
@@ -331,7 +331,7 @@ def fit_scaler_state(spark: SparkSession, root: str) -> DataFrame:
     only, saved as a table for reuse at scoring time."""
     train = training_applicants(spark, root)
     stats = fit_scaling(train, continuous_columns(train), fill=0.0)
-    path = shared_path(spark, "scaler_state", input_tag(root))
+    path = new_run_path(spark, root, "scaler_state")
     stats.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

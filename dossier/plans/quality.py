@@ -42,7 +42,7 @@ from dossier.plans.credit_schema import (
     STRING_COLUMNS,
 )
 from dossier.plans.history_features import feature_block
-from dossier.session import input_tag, shared_path
+from dossier.session import new_run_path
 from dossier.sources.tables import read_table
 
 
@@ -155,7 +155,7 @@ def history_key_validation(spark: SparkSession, root: str) -> DataFrame:
     metrics = _union([m for t in HISTORY_TABLES for m in _key_metrics(spark, root, t)])
     report = metrics.groupBy("TABLE_NAME").agg(*[
         F.max(F.when(F.col("METRIC") == m, F.col("VALUE"))).alias(m) for m in _KEY_METRICS])
-    path = shared_path(spark, "key_validation", input_tag(root))
+    path = new_run_path(spark, root, "key_validation")
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -8,6 +8,7 @@ which every executor can reach and which survives the loss of any executor.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +37,9 @@ def input_tag(root: str) -> str:
     """A short stable name for an input folder, so that outputs derived from
     different inputs never share a path and reruns on the same input do."""
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def new_run_path(spark: SparkSession, root: str, job: str) -> str:
+    """A folder of its own for one run of ``job``, so that results of earlier
+    runs over ``root`` stay readable."""
+    return shared_path(spark, job, input_tag(root), uuid.uuid4().hex)

@@ -23,7 +23,7 @@ from dossier.plans.credit_schema import (
     PREV_ID,
 )
 from dossier.plans.history_features import latest_struct_sql
-from dossier.session import input_tag, shared_path
+from dossier.session import new_run_path
 from dossier.sources.tables import read_table, table_path
 from dossier.streaming.incremental import current_state, run_keyed_aggregation, stream_source
 
@@ -36,7 +36,8 @@ def table_stream_path(root: str, table: str) -> str:
 
 
 def _run_dir(spark: SparkSession, root: str, name: str) -> str:
-    return shared_path(spark, "streams", input_tag(root), name)
+    """A new folder; to resume a stream, pass the folder of its run as ``out``."""
+    return new_run_path(spark, root, f"streams_{name}")
 
 
 def card_stream_aggregates(numeric: list[str], strings: list[str]) -> list:
