@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.llm import byte_bpe, mixture, near_duplicates, quality, repeated_passages
+from dossier.operators.ordering import row_positions
 from dossier.session import shared_path
 
 
@@ -27,6 +28,29 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``number`` that only rows with the same id and text share.
+
+    It is the id itself, for one text of each id.  Other texts of that id, and
+    texts without an id, are documents of their own, with numbers above all ids.
+    """
+    keys = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+    several = keys.groupBy("doc_id").agg(F.min("text_hash").alias("first"),
+                                         F.max("text_hash").alias("last")).where("first < last")
+    others = (keys.join(several, "doc_id").where("text_hash > first").select("doc_id", "text_hash")
+              .union(keys.where("doc_id IS NULL")).distinct().checkpoint())
+    number = F.col("doc_id").cast("long")
+    if others.isEmpty():
+        return docs.withColumn("number", number)
+    above = (keys.agg(F.max("doc_id")).first()[0] or 0) + 1
+    placed = row_positions(others, [], ["doc_id", "text_hash"], "place").select(
+        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
+        (F.col("place") + above).alias("_number")).checkpoint()
+    return (docs.join(placed, number.eqNullSafe(F.col("_doc"))
+                      & (F.xxhash64("text") == F.col("_hash")), "left")
+            .withColumn("number", F.coalesce("_number", number)).drop("_doc", "_hash", "_number"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that pass every rule of the standard policy."""
     passed = quality.quality_ledger(docs).where(~quality.fails("standard"))
@@ -34,9 +58,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return _as_documents(docs.join(first.distinct(), "doc_id", "left_semi"), docs)
+    """Keep the first document of each group of near-duplicates, as a single row.
+    Different texts with the same id, or without one, are different documents."""
+    numbered = _numbered(docs)
+    found = near_duplicates.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "text"))
+    first = found.where("doc_id = component_id").select(F.col("doc_id").alias("number"))
+    kept = numbered.join(first.distinct(), "number", "left_semi").dropDuplicates(["number"])
+    return _as_documents(kept, docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -48,9 +76,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for."""
-    mixed = mixture.mix_sources(docs.select("doc_id", "source", mixture.word_count().alias("size")))
-    times = mixed.where("epochs > 0").groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
-    taken = docs.join(times, "doc_id").withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
+    numbered = _numbered(docs)
+    mixed = mixture.mix_sources(numbered.select(F.col("number").alias("doc_id"), "source",
+                                                mixture.word_count().alias("size")))
+    times = mixed.where("epochs > 0").groupBy(F.col("doc_id").alias("number")).agg(
+        F.max("epochs").alias("epochs"))
+    taken = numbered.join(times, "number").withColumn(
+        "epoch", F.explode(F.sequence(F.lit(1), "epochs")))
     return _as_documents(taken, docs)
 
 

@@ -286,9 +286,11 @@ def cut_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    spans = repeated_spans(docs.select(F.col("doc_id").cast("long"), "text"), window).select(
+    # The text's hash tells texts without an id apart.
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    spans = repeated_spans(docs.select(doc.alias("doc_id"), "text"), window).select(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    found = docs.join(spans, (F.col("doc_id") == F.col("_doc"))
+    found = docs.join(spans, (doc == F.col("_doc"))
                       & (F.xxhash64("text") == F.col("_hash")), "left")
     return found.withColumn("text", cut("text", "_spans")).drop("_doc", "_hash", "_spans")
 

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after another."""
 
+import random
+
 import corpus_pipeline
 
 
@@ -15,3 +17,20 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir, scratch):
         if number < 3:
             assert 0.7 * before < docs.count() <= before, name
     assert docs.where("ids_sha256 IS NULL OR n_tokens = 0").isEmpty()
+
+
+def test_repeated_rows_and_ids_leave_every_text_once(spark, scratch):
+    rng = random.Random(2)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(90)) for _ in range(8)]
+    shared = " ".join(str(rng.randrange(10**6)) for _ in range(60))
+    ids = [1, 2, 2, None, None, 5, 6, None]
+    texts[6:] = [f"{t} {shared}" for t in texts[6:]]
+    rows = [(i, t, "en", "web", len(t)) for i, t in zip(ids, texts)]
+    docs = spark.createDataFrame([*rows, rows[0], rows[3], rows[3], (7, texts[5] + " 1", "en", "web", 0)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:4]):
+        stage(spark, docs, "").write.parquet(f"{scratch}/{number}")
+        docs = spark.read.parquet(f"{scratch}/{number}")
+    found = [(r["doc_id"], r["text"].strip()) for r in docs.collect()]
+    expected = [(i, t.removesuffix(shared).strip()) for i, t in zip(ids, texts)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
