@@ -18,7 +18,7 @@ from dossier.operators.ordering import row_positions
 from dossier.session import shared_path
 
 
-PASSAGE = 256  # bytes, about 40 words
+PASSAGE = 220  # bytes; 51 words of prose are nearly always longer
 
 
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -34,3 +34,12 @@ def test_repeated_rows_and_ids_leave_every_text_once(spark, scratch):
     found = [(r["doc_id"], r["text"].strip()) for r in docs.collect()]
     expected = [(i, t.removesuffix(shared).strip()) for i, t in zip(ids, texts)]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_passages_of_short_words_are_cut(spark):
+    passage = " ".join(str(100 + i) + "s" * (i % 2) for i in range(51))
+    assert 220 <= len(passage) < 250
+    rows = [(i, f"{'xyz'[i]} begins {passage} {'xyz'[i]} ends") for i in range(3)]
+    cut = corpus_pipeline.cut_repeated_passages(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert all(len(r["text"]) < 30 for r in cut.collect())
