@@ -1,6 +1,6 @@
 """Find licence notices by their rarest words and the places these stand at.
 
-Each licence has a template: the usual words of its notice, some of which form
+Each licence has one or more templates: the usual words of a notice, some of which form
 a key phrase that must be there in full.  The index lists, for the rarest words
 of every key phrase, the template and the word's place in it.  A file's rare
 licence words are looked up; where those of one template stand at the same
@@ -36,11 +36,17 @@ class Template:
 
 TEMPLATES = (
     Template("mit", "released under the mit license", "under the mit license", True),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of "
+             "this software and associated documentation files the software to deal in the software "
+             "without restriction", "to deal in the software without restriction"),
     Template("apache-2", "licensed under the apache license version 2 0",
              "apache license version 2", True),
     Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc", True),
     Template("gpl-3", "licensed under the gnu general public license version 3",
              "gnu general public license version 3"),
+    Template("gpl-3", "under the terms of the gnu general public license as published by the free "
+             "software foundation either version 3 of the license or at your option any later version",
+             "gnu general public license as published by the free software foundation either version 3"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification",
              "redistribution and use in source and binary forms"),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0",

@@ -38,6 +38,19 @@ def test_ledger_of_no_documents(no_docs):
     assert quality.quality_ledger(no_docs).isEmpty()
 
 
+def test_licences_own_texts(spark):
+    texts = ['Permission is hereby granted, free of charge, to any person obtaining a copy of this '
+             'software and associated documentation files (the "Software"), to deal in the Software '
+             'without restriction, including without limitation the rights to use, copy, modify',
+             "under the terms of the GNU General Public License as published by the Free Software "
+             "Foundation, either version 3 of the License, or (at your option) any later version."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.scan_licences(docs, licences.document_frequencies(docs))
+    rows = {r["doc_id"]: [(n["label"], n["common"], n["score"]) for n in r["licences"]["found"]]
+            for r in found.collect()}
+    assert rows == {0: [("mit", False, 1.0)], 1: [("gpl-3", False, 1.0)]}
+
+
 def test_licence_notices(spark):
     texts = ["Released under the MIT License. Under the MIT license, too", "under the mit-license",
              "under the permissive mit license", "All rights reserved", None, "",
