@@ -29,7 +29,8 @@ def source_targets(sizes: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFram
     The targets share the sum of all sizes by weight.  None exceeds
     ``most_epochs`` times its source's size; what a source can't take is shared
     by the others.  In order of the level at which sources fill up, the common
-    level is the first that the sources before it leave room for.
+    level is the first that the sources before it leave room for; no later one is
+    higher, also where several sources fill up at the same level.
     """
     full = F.col("source_size") * most_epochs
     filled = running_sums(
@@ -39,7 +40,7 @@ def source_targets(sizes: DataFrame, most_epochs: int = MOST_EPOCHS) -> DataFram
     total, weights = sizes.agg(F.sum("source_size"), F.sum("weight")).first()
     common = (F.lit(total) - F.col("before_full")) / (F.lit(weights) - F.col("before_weight"))
     level = (filled.withColumn("common", common).where("common <= level")
-             .agg(F.min_by("common", "level")).first()[0])
+             .agg(F.max("common")).first()[0])
     return sizes.withColumn("target", F.least(full.cast("double"),
                                               F.lit(level).cast("double") * F.col("weight")))
 

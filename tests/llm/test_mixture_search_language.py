@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dossier.llm import language, mixture, top_k
+from dossier.operators.ordering import running_sums
 
 
 def test_mixture_meets_its_targets(spark):
@@ -26,6 +28,16 @@ def test_targets_stop_at_three_epochs(spark):
     assert found == pytest.approx({"a": 700, "b": 30, "c": 270})
 
 
+def test_targets_of_sources_that_fill_up_together(spark, monkeypatch):
+    sizes = spark.createDataFrame([(f"source{i}", 100, 2) for i in range(60)],
+                                  "source string, source_size long, weight int")
+    # The result must not depend on the order of rows; the source that fills up last comes last.
+    monkeypatch.setattr(mixture, "running_sums", lambda *a: running_sums(*a).coalesce(1)
+                        .sortWithinPartitions("before_full").checkpoint())
+    found = {r["source"]: r["target"] for r in mixture.source_targets(sizes).collect()}
+    assert found == pytest.approx({f"source{i}": 100 for i in range(60)})
+
+
 def test_search_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-900, 900, (300, 8))
