@@ -99,14 +99,14 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     """Fit a model on ``(text, lang)`` rows.
 
     Rows without a language or a letter are left out.  At most ``per_language``
-    texts of each language are used, those with the smallest hash; they are
+    different texts of each language are used, those with the smallest hash; they are
     counted and clustered in one task per language.  Centroids and document
     frequencies, whose size depends on the number of languages alone, are
     gathered on the driver.
     """
     order = Window.partitionBy("lang").orderBy("key", "text")
     sample = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-              .select("lang", "text", F.xxhash64("text").alias("key"))
+              .select("lang", "text", F.xxhash64("text").alias("key")).distinct()
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
               .select("lang", "text"))
 

@@ -60,6 +60,14 @@ def test_unusable_vectors_become_null(spark):
     assert [r[0] for r in found.collect()] == [[512, -2], None, None, None, None]
 
 
+def test_copies_take_one_place_in_a_language_s_sample(spark):
+    texts = spark.createDataFrame([(w * 9, "en") for w in ("sun ", "milk ", "bird ", "frog ")],
+                                  "text string, lang string")
+    least = texts.orderBy(F.xxhash64("text")).limit(1)
+    copies = least.crossJoin(spark.range(20)).select("text", "lang")
+    assert len(language.fit_languages(texts.union(copies), 4, 4).languages) == 4
+
+
 def test_held_out_languages(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     rows = language.document_languages(spark, f"{data_dir}/odd").join(
