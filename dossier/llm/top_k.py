@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 PIVOTS = 64
 QUERIES = 512  # in a block; also how many queries one query group has on average
-SLICE = 16_384  # data vectors that one task holds
+SLICE = 16_384  # data vectors that one task holds, about
 
 SCALE = 1024
 EXACT = 2.0**53  # up to here doubles hold every integer
@@ -144,12 +144,12 @@ def exact_top_k(queries: DataFrame, data: DataFrame, k: int = 10) -> DataFrame:
                 able = (rows @ centres[used].T
                         + np.linalg.norm(rows, axis=1)[:, None] * radii + 1 >= sure)
                 binary = np.array([r.tobytes() for r in rows], object)
-                ids = batch.column(0).to_numpy()
+                ids, own = batch.column(0).to_numpy(), batch.column(2).to_numpy()
                 for i, g in enumerate(used):
                     to = np.flatnonzero(able[:, i])
                     for block in range(blocks[g]):
                         yield batch_of("group block slice vec_id vector", np.full(len(to), g),
-                                       np.full(len(to), block), ids[to] % slices, ids[to],
+                                       np.full(len(to), block), own[to], ids[to],
                                        binary[to])
 
     def solve(block: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
@@ -172,7 +172,9 @@ def exact_top_k(queries: DataFrame, data: DataFrame, k: int = 10) -> DataFrame:
         return pd.concat(out)
 
     keys = ["group", "block", "slice"]
-    sent = data.mapInArrow(send, "group long, block long, slice long, vec_id long, vector binary")
+    # By a hash, since ids may have a common step.
+    sliced = data.withColumn("slice", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(slices)))
+    sent = sliced.mapInArrow(send, "group long, block long, slice long, vec_id long, vector binary")
     per_group = F.create_map(*[F.lit(int(x)) for g in used for x in (g, blocks[g])])
     blocked = placed.select(
         "group", F.pmod(F.xxhash64("vec_id"), per_group[F.col("group").cast("int")]).alias("block"),

@@ -54,6 +54,23 @@ def test_search_is_exact(spark):
     assert top_k.exact_top_k(data.where("false"), data).isEmpty()
 
 
+def test_search_spreads_ids_with_a_common_step(spark, monkeypatch):
+    scores = top_k._scores
+
+    def bounded(queries, data):
+        assert len(data) <= 100
+        return scores(queries, data)
+
+    monkeypatch.setattr(top_k, "SLICE", 50)
+    monkeypatch.setattr(top_k, "_scores", bounded)
+    vectors = np.random.default_rng(6).integers(-900, 900, (400, 8))
+    data = spark.createDataFrame([(8 * i, v.tolist()) for i, v in enumerate(vectors)],
+                                 "vec_id long, vector array<long>")
+    found = top_k.exact_top_k(data.where("vec_id = 0"), data, 5).orderBy("rank").collect()
+    best = [i for i in np.argsort(-(vectors @ vectors[0]), kind="stable") if i][:5]
+    assert [r["vec_id"] for r in found] == [8 * i for i in best]
+
+
 def test_unusable_vectors_become_null(spark):
     rows = [([0.5, -0.001],), ([float("nan")],), ([None],), (None,), ([float("inf")],)]
     found = spark.createDataFrame(rows, "v array<double>").select(top_k.whole_numbers("v"))
