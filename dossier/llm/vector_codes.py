@@ -83,7 +83,9 @@ def fit_codebooks(vectors: DataFrame, positions: int = POSITIONS, entries: int =
         return np.zeros((positions, 0, width), np.int64)
     books = _parts(pa.array([r["vector"] for r in first], pa.list_(pa.int64())),
                    positions, width).swapaxes(0, 1)
-    salts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Enough keys to fill all tasks evenly, and few enough that each task owns few entries.
+    salts = -(-8 * tasks // (positions * len(first)))
     owners = ["position", "entry", "salt"]
 
     def settle(batches: Iterator[pa.RecordBatch], books: np.ndarray = books) -> Iterator[pa.RecordBatch]:
@@ -101,9 +103,11 @@ def fit_codebooks(vectors: DataFrame, positions: int = POSITIONS, entries: int =
                 parts = np.frombuffer(members, np.int32).reshape(-1, width)
                 sums[position, entry, :-1] += parts.sum(axis=0, dtype=np.int64)
                 sums[position, entry, -1] += len(parts)
-        place = np.flatnonzero(sums)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place])],
-                                         ["place", "total"])
+        position, entry = np.nonzero(sums[..., -1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(position), pa.array(entry),
+             pa.array(sums[position, entry].tolist(), pa.list_(pa.int64()))],
+            ["position", "entry", "sums"])
 
     def release(books: np.ndarray):
         def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,16 +128,17 @@ def fit_codebooks(vectors: DataFrame, positions: int = POSITIONS, entries: int =
     resident = settled.repartition(*owners).drop("moved").checkpoint()
     for done in range(1, rounds + 1):
         totals = resident.select("position", "entry", "members").mapInArrow(
-            add_up, "place long, total long").groupBy("place").agg(F.sum("total")).collect()
+            add_up, "position long, entry long, sums array<long>").groupBy("position", "entry").agg(
+                F.array(*[F.sum(F.col("sums")[i]) for i in range(width + 1)])).collect()
         sums = np.zeros((*books.shape[:2], width + 1), np.int64)
-        for place, total in totals:
-            sums.flat[place] = total
+        for position, entry, total in totals:
+            sums[position, entry] = total
         counts = sums[..., -1:]
         books = np.where(counts > 0, sums[..., :-1] // np.maximum(counts, 1), books)
         if done < rounds:
             checked = resident.mapInArrow(release(books), _BLOCKS).checkpoint()
             resident = checked.where("NOT moved").drop("moved").union(
-                checked.where("moved").drop("moved").repartition(*owners)).coalesce(salts)
+                checked.where("moved").drop("moved").repartition(*owners)).coalesce(tasks)
     return books
 
 
