@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def collision_names(existing: Iterable[str], block: Sequence[str], key: str,
@@ -44,3 +45,22 @@ def attach_labels(features: DataFrame, targets: DataFrame, key: str, label: str,
     """
     picked = targets.select(key, targets[label].alias(name or label))
     return features.join(picked, key, "left")
+
+
+def attach_only_label(features: DataFrame, targets: DataFrame, key: str, label: str,
+                      name: str | None = None) -> DataFrame:
+    """Like ``attach_labels``, but the job fails when a feature row has no label or
+    several: a target table that lacks or repeats a key is not the right one.
+
+    Targets are counted per key before the join, so repeated ones never multiply rows.
+    """
+    name = name or label
+    own = targets.groupBy(key).agg(F.count(F.lit(1)).alias("_labels"),
+                                   F.max(targets[label]).alias("_label"))
+    problem = F.concat(F.lit(f"{key} "), F.coalesce(F.col(key).cast("string"), F.lit("null")),
+                       F.lit(" has "), F.coalesce("_labels", F.lit(0)).cast("string"),
+                       F.lit(" labels instead of one"))
+    only = F.when((F.col("_labels") == 1) & F.col("_label").isNotNull(), F.col("_label")).otherwise(
+        F.raise_error(problem))
+    return features.join(own, key, "left").select(
+        *[features[c] if c != key else F.col(key) for c in features.columns], only.alias(name))

@@ -4,9 +4,9 @@ The feature table is the applicant row, three loan ratios and fourteen
 aggregate blocks.  Blocks are planned in a fixed order, because order decides
 names: a block column whose name is already taken gets that block's suffix.
 
-Execution is fused per child table: all blocks over one table are a single
-``groupBy(SK_ID_CURR).agg(...)`` (one scan, one partial aggregation, one
-shuffle), and each child is attached by one left join.  All aggregated sides
+Execution is fused per child table: the numeric blocks over one table are a
+single ``groupBy(SK_ID_CURR).agg(...)`` (one scan, one partial aggregation, one
+shuffle), and each aggregate is attached by one left join.  All aggregated sides
 come out hash-partitioned on the applicant id, so the joins share one
 partitioning and only the applicant table is shuffled to meet them.
 
@@ -52,13 +52,15 @@ from dossier.plans.credit_schema import (
     POS_WEIGHTED_COLUMNS,
     PREV_ID,
     PREVIOUS,
+    SCORING_APPLICANTS,
 )
 from dossier.sources.tables import read_table
 
 NO_HISTORY = "NO_HISTORY"
 
-# Blocks that pick the newest row per applicant.
+# Blocks that pick the newest row per applicant, and those that count text values.
 _LATEST_BLOCKS = {"b05", "b07", "b09"}
+_MODE_BLOCKS = {"b03"}
 
 
 @dataclass
@@ -249,6 +251,46 @@ def _mode_codes(prev: DataFrame, modes: DataFrame, block: Block) -> DataFrame:
     return coded.withColumns({c: F.col(c).cast("string") for c in columns})
 
 
+def history_of(applicants: DataFrame, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The history rows of ``applicants`` only, for jobs on few of all applicants."""
+    people = applicants.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    own = {name: child.join(people, KEY, "left_semi") for name, child in tables.items()
+           if name != BUREAU_BALANCE}
+    credits = own[BUREAU].select(BUREAU_ID).distinct()
+    return own | {BUREAU_BALANCE: tables[BUREAU_BALANCE].join(credits, BUREAU_ID, "left_semi")}
+
+
+def block_tables(blocks: list[Block], tables: Mapping[str, DataFrame],
+                 compat: bool = False) -> list[tuple[list[Block], DataFrame]]:
+    """The aggregated history of ``blocks``, one row per applicant with any.
+
+    Blocks over one child table share one aggregation.  Latest-row blocks (a struct
+    minimum, which needs a sort-based aggregate) and modes (a map of counts per
+    applicant) are exceptions: each runs over a narrow projection of its own, so
+    that the wide numeric aggregates stay on the hash path.  All come out
+    partitioned by the applicant id.
+    """
+    groups: dict[tuple, list[Block]] = {}
+    for b in blocks:
+        groups.setdefault((b.child, b.name in _LATEST_BLOCKS, b.name in _MODE_BLOCKS), []).append(b)
+    out = []
+    for (child_name, is_latest, is_mode), bs in groups.items():
+        child = tables[child_name]
+        if child_name == BUREAU and is_latest:
+            if compat:
+                lookup = mean_id_bureau_latest(child, tables[BUREAU_BALANCE])
+                out.append((bs, lookup.select(KEY, *[F.col(base).alias(bs[0].alias(base))
+                                                     for base in bs[0].bases])))
+                continue
+            child = _bureau_with_latest_balance(child, tables[BUREAU_BALANCE])
+        exprs = [e for b in bs for e in b.agg_exprs()]
+        agg = child.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
+        if compat and is_mode:
+            agg = _mode_codes(tables[PREVIOUS], agg, bs[0])
+        out.append((bs, agg))
+    return out
+
+
 def build_features(applicants: DataFrame, tables: Mapping[str, DataFrame],
                    compat: bool = False, only: set[str] | None = None,
                    with_applicant_columns: bool = True,
@@ -261,48 +303,15 @@ def build_features(applicants: DataFrame, tables: Mapping[str, DataFrame],
     """
     blocks = plan_blocks(tables, compat, weighted_nulls)
     plan_names(applicants.columns, blocks, compat)
-    if only is not None:
-        blocks_used = [b for b in blocks if b.name in only]
-    else:
-        blocks_used = blocks
-    want_ratios = only is None or "ratios" in only
-    ratios = ratio_columns(compat) if want_ratios else {}
+    blocks_used = [b for b in blocks if only is None or b.name in only]
+    ratios = ratio_columns(compat) if only is None or "ratios" in only else {}
 
     base_cols = list(applicants.columns) if with_applicant_columns else [KEY]
-    out = applicants.select(*base_cols, *([v.alias(k) for k, v in ratios.items()]
-                                          if want_ratios else []))
-
-    # Blocks over one child table share one aggregation, except that the
-    # latest-row blocks (a struct minimum, which needs a sort-based aggregate)
-    # run over a narrow projection of their own so the wide numeric aggregates
-    # stay on the hash path.  Both come out partitioned by the applicant id.
-    groups: dict[tuple[str, bool], list[Block]] = {}
-    for b in blocks_used:
-        if compat and b.name == "b07":
-            continue
-        groups.setdefault((b.child, b.name in _LATEST_BLOCKS), []).append(b)
+    out = applicants.select(*base_cols, *[v.alias(k) for k, v in ratios.items()])
+    for _, block in block_tables(blocks_used, tables, compat):
+        out = out.join(block, KEY, "left")
 
-    for (child_name, is_latest), bs in groups.items():
-        child = tables[child_name]
-        if child_name == BUREAU and is_latest:
-            child = _bureau_with_latest_balance(child, tables[BUREAU_BALANCE])
-        exprs = [e for b in bs for e in b.agg_exprs()]
-        agg = child.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(*exprs)
-        mode_block = next((b for b in bs if b.name == "b03"), None)
-        if compat and mode_block is not None:
-            agg = _mode_codes(tables[PREVIOUS], agg, mode_block)
-        out = out.join(agg, KEY, "left")
-
-    bureau_compat = compat and any(b.name == "b07" for b in blocks_used)
-    if bureau_compat:
-        b07 = next(b for b in blocks_used if b.name == "b07")
-        lookup = mean_id_bureau_latest(tables[BUREAU], tables[BUREAU_BALANCE])
-        lookup = lookup.select(KEY, *[F.col(base).alias(b07.alias(base)) for base in b07.bases])
-        out = out.join(lookup, KEY, "left")
-
-    select = [ident(c) for c in base_cols]
-    if want_ratios:
-        select += [ident(c) for c in ratios]
+    select = [ident(c) for c in [*base_cols, *ratios]]
     for b in blocks_used:
         for base in b.bases:
             c = b.output_sql(base)
@@ -320,7 +329,10 @@ def load_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def applicant_features(spark: SparkSession, root: str, applicants: str = APPLICANTS,
                        compat: bool = False) -> DataFrame:
     """The wide feature table for the applicants of table ``applicants``."""
-    return build_features(read_table(spark, root, applicants), load_tables(spark, root), compat)
+    people, tables = read_table(spark, root, applicants), load_tables(spark, root)
+    if applicants == SCORING_APPLICANTS:  # a small part of all who have a history
+        tables = history_of(people, tables)
+    return build_features(people, tables, compat)
 
 
 def feature_block(spark: SparkSession, root: str, blocks: set[str],
@@ -357,6 +369,4 @@ def build_applicant_features_compat(spark: SparkSession, root: str) -> DataFrame
 
 def build_scoring_features(spark: SparkSession, root: str) -> DataFrame:
     """The same wide features for the applicants awaiting a score."""
-    from dossier.plans.credit_schema import SCORING_APPLICANTS
-
     return applicant_features(spark, root, SCORING_APPLICANTS)

@@ -3,7 +3,9 @@
 The job: build the wide features, split applicants by a seeded hash of their
 id, fit preprocessing on the training split, then fit the classifier in
 rounds.  Each round continues from the previous round's weights, is
-checkpointed to shared storage and adds one row to a history table; training
+checkpointed to shared storage and adds one row to a history table.  The stopping
+rule needs only losses, which come with the pass that stores a round's scores;
+areas under the curve follow for all rounds at once.  Training
 stops after ``patience`` rounds without a validation-loss gain of more than
 ``min_delta``, keeping the last weights.  A stopped run resumes from its last
 checkpoint under the same rule.
@@ -18,10 +20,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dossier.operators.metrics import binary_metrics, rank_auc
+from dossier.operators.metrics import binary_metrics, log_loss_term, rank_auc
 from dossier.operators.model import (
     classifier,
     input_pipeline,
@@ -44,8 +46,9 @@ from dossier.plans.preprocess import (
 from dossier.session import input_tag, shared_path
 
 SEED = 42
-HISTORY_COLUMNS = "ROUND int, TRAIN_LOSS double, VAL_LOSS double, VAL_ACCURACY double, " \
-                  "VAL_AUC double, IMPROVED boolean"
+ROUND_COLUMNS = "TRAIN_LOSS double, VAL_LOSS double, TRAIN_ACCURACY double, " \
+                "VAL_ACCURACY double, IMPROVED boolean"
+HISTORY_COLUMNS = ("ROUND", "TRAIN_LOSS", "VAL_LOSS", "VAL_ACCURACY", "VAL_AUC", "IMPROVED")
 
 
 @dataclass(frozen=True)
@@ -125,87 +128,101 @@ def _scored(model, rows: DataFrame) -> DataFrame:
     return positive_probability(model.transform(rows))
 
 
-def _round_metrics(model, train: DataFrame, val: DataFrame) -> dict[str, dict]:
-    """Loss, accuracy and AUC on both splits, in one metrics pass each."""
-    both = (_scored(model, train).withColumn("_g", F.lit("train"))
-            .unionByName(_scored(model, val).withColumn("_g", F.lit("validation")))
-            .select("_g", LABEL, "SCORE").persist())
-    m = {r["_g"]: r for r in binary_metrics(both, ["_g"], LABEL, "SCORE").collect()}
-    auc = {r["_g"]: r["AUC"] for r in rank_auc(both, ["_g"], LABEL, "SCORE").collect()}
-    both.unpersist()
-    return {g: {"loss": m[g]["LOG_LOSS"], "accuracy": m[g]["ACCURACY"], "auc": auc.get(g)}
-            for g in m}
+def _store_scores(model, rows: DataFrame, path: str) -> dict[str, float]:
+    """Write the label and score of ``rows``; return loss and accuracy of both splits."""
+    seen = Observation()
+    y, measures = F.col(LABEL), []
+    for split, name in (("train", "TRAIN"), ("validation", "VAL")):
+        own = F.col("SPLIT") == split
+        measures += [F.avg(F.when(own, log_loss_term(LABEL, "SCORE"))).alias(f"{name}_LOSS"),
+                     F.avg(F.when(own, ((F.col("SCORE") > 0.5) == (y == 1)).cast("double")))
+                     .alias(f"{name}_ACCURACY")]
+    _scored(model, rows).select("SPLIT", LABEL, "SCORE").observe(seen, *measures).write.mode(
+        "overwrite").parquet(path)
+    return seen.get
 
 
 def train_rounds(spark: SparkSession, out: str, prepared: DataFrame, state: PreprocessState,
                  config: TrainingConfig = TrainingConfig(), stop_after: int | None = None
                  ) -> DataFrame:
+    """Fit the classifier on rows that ``state`` prepared; see ``fit_rounds``."""
+    return fit_rounds(spark, out, prepared, *category_widths(state), config, stop_after)
+
+
+def fit_rounds(spark: SparkSession, out: str, prepared: DataFrame, continuous: list[str],
+               widths: dict[str, int], config: TrainingConfig = TrainingConfig(),
+               stop_after: int | None = None) -> DataFrame:
     """Fit the classifier round by round under the early-stopping rule.
 
-    Resumes from ``out`` when it already holds checkpoints and history.
-    ``stop_after`` ends this call after that many new rounds (an interrupted
-    run), leaving checkpoints to resume from.  Returns the history table.
+    ``prepared`` has the columns ``continuous`` and those that ``widths`` gives the
+    number of categories of.  Resumes from ``out`` when it already holds checkpoints
+    and rounds.  ``stop_after`` ends this call after that many new rounds (an
+    interrupted run), leaving checkpoints to resume from.  Returns the history table.
     """
-    continuous, widths = category_widths(state)
-    train = prepared.where(F.col("SPLIT") == "train")
-    val = prepared.where(F.col("SPLIT") == "validation")
     inputs_path = f"{out}/inputs"
     if _exists(spark, inputs_path):
         inputs = PipelineModel.load(inputs_path)
     else:
+        train = prepared.where(F.col("SPLIT") == "train")
         inputs = input_pipeline(continuous, widths).fit(with_category_slots(train, widths))
         inputs.write().overwrite().save(inputs_path)
 
-    def assemble(df: DataFrame) -> DataFrame:
-        rows = inputs.transform(with_category_slots(df, widths))
-        return rows.select(KEY, F.col(LABEL).cast("double").alias("label"), LABEL, "features")
-
-    tr, va = assemble(train).persist(), assemble(val).persist()
+    fitted_on = prepared.where(F.col("SPLIT").isin("train", "validation"))
+    rows = inputs.transform(with_category_slots(fitted_on, widths)).select(
+        "SPLIT", F.col(LABEL).cast("double").alias("label"), LABEL, "features").persist()
     n_inputs = input_width(continuous, widths)
 
-    history_path = f"{out}/history"
-    done = read_history(spark, history_path).collect() if _exists(spark, history_path) else []
+    rounds_path = f"{out}/rounds"
+    done = []
+    if _exists(spark, rounds_path):
+        done = spark.read.parquet(rounds_path).orderBy("ROUND").collect()
     losses = [r["VAL_LOSS"] for r in done]
-    _, stopped = early_stopping(losses, config.min_delta, config.patience)
+    flags, stopped = early_stopping(losses, config.min_delta, config.patience)
     weights = None
     if done:
         last = MultilayerPerceptronClassificationModel.load(
             f"{out}/checkpoints/round_{done[-1]['ROUND']:03d}")
         weights = last.weights
-    rows = [tuple(r) for r in done]
     new_rounds = 0
-    while not stopped and len(rows) < config.max_rounds:
+    while not stopped and len(losses) < config.max_rounds:
         if stop_after is not None and new_rounds >= stop_after:
             break
-        rnd = len(rows) + 1
+        rnd = len(losses) + 1
         mlp = classifier(n_inputs, "label", config.iterations_per_round, config.seed, weights)
-        model = mlp.fit(tr)
+        model = mlp.fit(rows.where("SPLIT = 'train'"))
         weights = model.weights
         model.write().overwrite().save(f"{out}/checkpoints/round_{rnd:03d}")
-        metrics = _round_metrics(model, tr, va)
-        t, v = metrics["train"], metrics["validation"]
-        losses.append(v["loss"])
+        m = _store_scores(model, rows, f"{out}/round_scores/ROUND={rnd}")
+        losses.append(m["VAL_LOSS"])
         flags, stopped = early_stopping(losses, config.min_delta, config.patience)
-        rows.append((rnd, t["loss"], v["loss"], v["accuracy"], v["auc"], flags[-1]))
         # One partition per round: a replayed round overwrites only itself.
-        spark.createDataFrame([rows[-1]], HISTORY_COLUMNS).drop("ROUND").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{history_path}/ROUND={rnd}")
+        spark.createDataFrame([(m["TRAIN_LOSS"], m["VAL_LOSS"], m["TRAIN_ACCURACY"],
+                                m["VAL_ACCURACY"], flags[-1])], ROUND_COLUMNS).coalesce(1) \
+            .write.mode("overwrite").parquet(f"{rounds_path}/ROUND={rnd}")
         new_rounds += 1
-    finished = stopped or len(rows) >= config.max_rounds
-    if finished:
-        kept = max(r[0] for r in rows if r[5] or not config.keep_improved)
+    rows.unpersist()
+    if stopped or len(losses) >= config.max_rounds:
+        kept = max(i for i, improved in enumerate(flags, 1) if improved or not config.keep_improved)
         model = MultilayerPerceptronClassificationModel.load(f"{out}/checkpoints/round_{kept:03d}")
         save_model(PipelineModel(stages=[*inputs.stages, model]), f"{out}/model")
-    tr.unpersist()
-    va.unpersist()
-    return read_history(spark, history_path)
+    _write_history(spark, out)
+    return read_history(spark, f"{out}/history")
+
+
+def _write_history(spark: SparkSession, out: str) -> None:
+    """One row for each stored round: loss, accuracy and AUC on both splits."""
+    scores = spark.read.parquet(f"{out}/round_scores")
+    areas = rank_auc(scores, ["ROUND", "SPLIT"], LABEL, "SCORE").groupBy("ROUND").agg(
+        F.max(F.when(F.col("SPLIT") == "train", F.col("AUC"))).alias("TRAIN_AUC"),
+        F.max(F.when(F.col("SPLIT") == "validation", F.col("AUC"))).alias("VAL_AUC"))
+    spark.read.parquet(f"{out}/rounds").join(areas, "ROUND").coalesce(1).write.mode(
+        "overwrite").parquet(f"{out}/history")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """The per-round history table, one row per completed round."""
-    df = spark.read.parquet(path)
-    return df.select(F.col("ROUND").cast("int").alias("ROUND"), "TRAIN_LOSS", "VAL_LOSS",
-                     "VAL_ACCURACY", "VAL_AUC", "IMPROVED").orderBy("ROUND")
+    """The per-round history, one row per completed round.  The stored table also has
+    the accuracy and AUC on the training split."""
+    return spark.read.parquet(path).select(*HISTORY_COLUMNS).orderBy("ROUND")
 
 
 def new_run(spark: SparkSession, root: str, name: str) -> str:
@@ -288,7 +305,7 @@ def early_stopping_history(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_default_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train on the training split and score the held-out test applicants."""
-    out = fitted_run(spark, root, "classifier")
+    out = fitted_run(spark, root, "classifier", PRODUCTION)
     prepared = spark.read.parquet(f"{out}/prepared").where(F.col("SPLIT") == "test")
     return score_prepared(spark, out, prepared).select(KEY, LABEL, "SCORE")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,25 +59,25 @@ def _cell_count(df: DataFrame, kind: str) -> str:
 
 def stage_table(df: DataFrame, table: str, ids: Sequence[str], out: str) -> DataFrame:
     """Write the staged and quarantine parts of one table under ``out`` and
-    return its one-row load report."""
+    return its one-row load report.
+
+    The report is counted while the staged rows are written.  The quarantine part
+    reads only the row groups that have a missing id.
+    """
     present = [c for c in ids if c in df.columns]
     held = " OR ".join(f"{ident(c)} IS NULL" for c in present) or "false"
     flagged = df.withColumn("_held", F.expr(held))
-    report = flagged.agg(
-        F.count(F.lit(1)).alias("ROWS_READ"),
-        F.count_if(F.col("_held")).alias("ROWS_QUARANTINED"),
-        F.expr(f"coalesce(sum(CASE WHEN NOT _held THEN {_cell_count(df, 'nan')} END), 0)")
-        .alias("NAN_TO_NULL"),
+    counts = Observation()
+    observed = flagged.observe(
+        counts, F.count(F.lit(1)).alias("read"), F.count_if(F.col("_held")).alias("held"),
+        F.expr(f"coalesce(sum(CASE WHEN NOT _held THEN {_cell_count(df, 'nan')} END), 0)").alias("nan"),
         F.expr(f"coalesce(sum(CASE WHEN NOT _held THEN {_cell_count(df, 'token')} END), 0)")
-        .alias("TOKEN_TO_NULL"),
-    )
-    staged = flagged.where(~F.col("_held")).selectExpr(*_cleaned(df))
-    staged.write.mode("overwrite").parquet(f"{out}/staged/{table}")
-    flagged.where(F.col("_held")).drop("_held").write.mode("overwrite").parquet(
-        f"{out}/quarantine/{table}")
-    return report.select(
-        F.lit(table).alias("TABLE_NAME"), F.col("ROWS_READ").cast("long"),
-        (F.col("ROWS_READ") - F.col("ROWS_QUARANTINED")).cast("long").alias("ROWS_STAGED"),
-        F.col("ROWS_QUARANTINED").cast("long"),
-        F.lit(len(df.columns)).cast("int").alias("N_COLUMNS"),
-        F.col("NAN_TO_NULL").cast("long"), F.col("TOKEN_TO_NULL").cast("long"))
+        .alias("token"))
+    observed.where(~F.col("_held")).selectExpr(*_cleaned(df)).write.mode("overwrite").parquet(
+        f"{out}/staged/{table}")
+    df.where(F.expr(held)).write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
+    n = counts.get
+    return df.sparkSession.createDataFrame(
+        [(table, n["read"], n["read"] - n["held"], n["held"], len(df.columns), n["nan"], n["token"])],
+        "TABLE_NAME string, ROWS_READ long, ROWS_STAGED long, ROWS_QUARANTINED long, "
+        "N_COLUMNS int, NAN_TO_NULL long, TOKEN_TO_NULL long")

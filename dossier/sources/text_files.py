@@ -3,6 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dossier.functions.sql_text import ident
+
+# Cells that stand for a missing value in text files, besides empty ones.
+MISSING_CELLS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "1.#IND", "1.#QNAN", "-NaN",
+                 "-nan", "NaN", "nan", "<NA>", "N/A", "n/a", "NA", "NULL", "null")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -20,12 +27,42 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
         raise ValueError(f"unsupported format {fmt!r}")
 
 
+def _is_missing(cell: str) -> str:
+    return f"({cell} IS NULL OR {cell} IN ({', '.join(repr(t) for t in MISSING_CELLS)}))"
+
+
+def column_types(cells: DataFrame) -> dict[str, str]:
+    """The narrowest of ``bigint``, ``double`` and ``string`` that holds all present cells
+    of each column of ``cells``, a table of strings.
+
+    Missing cells have no say, and a column of them alone is ``double``.  Each cell
+    has a type of its own and the widest wins, so any number of files, in any order,
+    gives the same types in one pass.
+    """
+    widest = []
+    for i, name in enumerate(cells.columns):
+        c = ident(name)
+        widest.append(F.expr(
+            f"max(CASE WHEN {_is_missing(c)} THEN 0 "
+            f"WHEN {c} RLIKE '^[+-]?[0-9]+$' AND try_cast({c} AS BIGINT) IS NOT NULL THEN 1 "
+            f"WHEN {c} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN 2 "
+            f"ELSE 3 END) AS c{i}"))
+    found = cells.agg(*widest).first() if widest else []
+    return {name: {1: "bigint", 3: "string"}.get(rank, "double")
+            for name, rank in zip(cells.columns, found)}
+
+
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read headed CSV; with no schema the types are inferred.
 
-    Empty fields read as null; the other missing-value tokens stay strings
-    and are nulled by the cleaning rules of ``dossier.functions``.
+    Types come from all cells, as ``column_types`` says, and missing cells become null.
+    With a schema, only empty fields do; the cleaning rules of ``dossier.functions``
+    take care of the other missing-value tokens.
     """
     reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    cells = reader.csv(path)
+    return cells.selectExpr(*[
+        f"CAST(CASE WHEN {_is_missing(ident(c))} THEN NULL ELSE {ident(c)} END AS {kind}) AS {ident(c)}"
+        for c, kind in column_types(cells).items()])
