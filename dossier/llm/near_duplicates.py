@@ -222,7 +222,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents are linked if their sets of shingles of ``words`` words have a
     Jaccard similarity of at least ``percent`` hundredths.  ``component_id`` is
     the smallest id that links lead to.  A text without words is linked with
-    nothing.  Rows that repeat an id count as one document, with the first text.
+    nothing.  Rows that repeat an id are one document, which each of its texts links
+    to others; they share its component.  A row without an id gets no component.
 
     Documents with equal sets are one class, and only a class's smallest id is
     compared.  Each member of a band's bucket is first compared with the
@@ -249,7 +250,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     spokes = shared.where(able("size", "hub_size")).where("doc_id != hub").select(F.col("hub").alias("a"),
                                                   F.col("doc_id").alias("b")).distinct()
-    links = _similar(spokes, sets, docs, words, percent).checkpoint()
+    several = member.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a < b")
+    same = member.join(several.select("doc_id", "a"), "doc_id").where("first != a").select(
+        "a", F.col("first").alias("b"))
+    links = _similar(spokes, sets, docs, words, percent).select("a", "b").union(same).checkpoint()
     parts = connected_components(links)
 
     def part_of(rows: DataFrame, node: str, name: str) -> DataFrame:
@@ -263,7 +267,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = (part_of(member, "first", "part").join(joined, "part", "left")
              .withColumn("component", F.coalesce("whole", "part")))
     return (signed.select("doc_id", "n_shingles")
-            .join(found.select("doc_id", "component"), "doc_id", "left")
+            .join(found.select("doc_id", "component").distinct(), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 

@@ -90,3 +90,11 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
+
+
+def test_texts_with_one_id_are_one_document(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(30)) for w in ("sun", "milk", "frog"))
+    rows = [(1, one), (3, one), (3, two), (5, two), (6, three), (None, three)]  # 3 has two texts
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [
+        (0, None), (1, 1), (3, 1), (3, 1), (5, 1), (6, 6)]
