@@ -82,6 +82,12 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)).cast("long")
 
+    def judged(m: Column) -> Column:
+        """The measurements with the mask, so that a filter on it repeats nothing."""
+        failed = reduce(lambda a, b: a.bitwiseOR(b), [
+            F.when(fails(m), F.lit(1 << i)).otherwise(F.lit(0)) for i, fails in enumerate(RULES.values())])
+        return m.withField("failed", failed.cast("long"))
+
     measured = _with(words, lambda w: _with(lines, lambda li: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
@@ -92,11 +98,7 @@ def quality_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
         count(r"\p{Lu}").alias("n_capitals"))))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "ledger"]
-    failed = reduce(lambda a, b: a.bitwiseOR(b), [
-        F.when(fails(F.col("ledger")), F.lit(1 << i)).otherwise(F.lit(0))
-        for i, fails in enumerate(RULES.values())])
-    return docs.select(*kept, measured.alias("ledger")).withColumn(
-        "ledger", F.col("ledger").withField("failed", failed.cast("long")))
+    return docs.select(*kept, _with(measured, judged).alias("ledger"))
 
 
 def fails(policy: str) -> Column:
