@@ -39,6 +39,8 @@ BLOCK = 16
 PIECE = 1 << 20  # window starts that are looked at together; a power of two
 SYMBOLS = 1 << 17  # of one suffix array, about
 HOT = 10_000  # blocks with one core, beyond which each window is counted on its own
+NUMBERS = 1 << 27  # that texts are told apart by before they are joined; 16 MB as bits
+_BITS = 1 << 15  # in one bitmap of Spark's
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -103,9 +105,35 @@ def _runs(numbers: list[int]) -> Iterator[tuple[int, int]]:
         yield own[0], own[-1]
 
 
+def _possible(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` with a column ``possible``, false only if ``wanted`` doesn't have the text.
+
+    Both have ``doc_id`` and ``text_hash``.  Wanted texts are marked in bitmaps of a fixed
+    total size, which every task gets, so that other texts need not be shuffled to find that
+    out.  The more are wanted, the more others are taken for possible, too.
+    """
+    number = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(NUMBERS))
+    marks = wanted.select(number.alias("n")).groupBy(F.floor(F.col("n") / _BITS).alias("_page")).agg(
+        F.bitmap_construct_agg(F.col("n") % _BITS).alias("_marks"))
+    bit = number % _BITS
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(marks), F.floor(number / _BITS) == F.col("_page"), "left")
+            .withColumn("possible", F.coalesce(
+                byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0, F.lit(False)))
+            .drop("_page", "_marks"))
+
+
+def _in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    for batch in batches:
+        spans = [[{"start": a, "end": b} for a, b in merged(s.as_py())] for s in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(spans, pairs)],
+                                         ["doc_id", "text_hash", "spans"])
+
+
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``(doc_id, text_hash, spans)`` for each text with repeated windows; ``spans``
-    lists ``(start, end)`` of such windows in bytes, in no order."""
+    lists ``(start, end)`` of the stretches of bytes that they cover, in order."""
     spark = docs.sparkSession
     row = "doc_id long, text_hash long, "
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where(
@@ -116,28 +144,34 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for doc, text_hash, text in zip(*batch.columns):
                 for at, first, last, key, whole in stretches(
                         np.frombuffer(text.as_py().encode(), np.uint8), window):
+                    # The first and last window lie within one window before the anchor.
+                    place = (at * window + at - first) * window + at - last
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(doc, len(at)), pa.repeat(text_hash, len(at)), pa.array(at),
-                         pa.array(first), pa.array(last), pa.array(key.view(np.int64)),
-                         pa.array(whole.view(np.int64))],
-                        ["doc_id", "text_hash", "at", "first", "last", "key", "whole"])
+                        [pa.repeat(doc, len(at)), pa.repeat(text_hash, len(at)), pa.array(place),
+                         pa.array(key.view(np.int64)), pa.array(whole.view(np.int64))],
+                        ["doc_id", "text_hash", "place", "key", "whole"])
 
     folder = shared_path(spark, "repeated_passages", uuid.uuid4().hex)
-    texts.mapInArrow(anchor, row + "at long, first long, last long, key long, whole long"
-                     ).write.parquet(folder)
-    runs = spark.read.parquet(folder)
-    place = ["doc_id", "text_hash", "at", "first", "last"]
-    kinds = runs.groupBy("key", "whole").agg(F.count("*").alias("n"),
-                                             F.min(F.struct(*place)).alias("one"))
+    texts.mapInArrow(anchor, row + "place long, key long, whole long").write.parquet(folder)
+    every = spark.read.parquet(folder)
+    # Most anchors occur once.  They go before anything wider than a key is grouped.
+    runs = every.join(every.groupBy("key").count().where("count > 1").select("key"),
+                      "key", "left_semi").checkpoint()
+    kinds = runs.groupBy("key", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "place")).alias("one"))
+    at = F.floor(F.col("place") / window**2)
+    first = at - F.floor(F.col("place") / window) % window
+    last = at - F.col("place") % window
     again = kinds.where("n > 1").select("key", "whole")
     entire = runs.join(again, ["key", "whole"], "left_semi").select(
-        "doc_id", "text_hash", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
+        "doc_id", "text_hash", first.alias("start"), (last + window).alias("end"))
 
     mixed = kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.min("n").alias("fewest")).where(
         "kinds > 1 AND fewest = 1").select("key")
     asked = (kinds.join(mixed, "key", "left_semi").select("one.*", (F.col("n") == 1).alias("open"))
              .groupBy("doc_id", "text_hash")
-             .agg(F.collect_list(F.struct("at", "first", "last", "open")).alias("runs")))
+             .agg(F.collect_list(F.struct(at.alias("at"), first.alias("first"), last.alias("last"), "open"))
+                  .alias("runs")).checkpoint())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         side = BLOCK - 1
@@ -164,7 +198,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                               pa.binary())],
                     ["doc_id", "text_hash", "start", "open", "core", "before", "after"])
 
-    blocks = (texts.dropDuplicates(["doc_id", "text_hash"]).join(asked, ["doc_id", "text_hash"])
+    blocks = (_possible(texts, asked).where("possible").dropDuplicates(["doc_id", "text_hash"])
+              .join(asked, ["doc_id", "text_hash"])
               .select("doc_id", "text_hash", "runs", "text")
               .mapInArrow(cut, row + "start long, open boolean, core long, before binary, "
                                      "after binary").checkpoint())
@@ -197,7 +232,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     many = each.where("open").join(twice, ["core", "d", "edge"], "left_semi").select(
         "doc_id", "text_hash", "start", (F.col("start") + window).alias("end"))
     return entire.union(few).union(many).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+        F.collect_list(F.struct("start", "end")).alias("spans")).mapInArrow(
+            _in_order, row + "spans array<struct<start: long, end: long>>").checkpoint()
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """``texts`` (with ``doc_id`` and ``text_hash``) and their ``spans``, null if they have
+    none.  Only texts that may have some are shuffled."""
+    marked = _possible(texts, spans)
+    return marked.where("possible").join(spans, ["doc_id", "text_hash"], "left").select(
+        *texts.columns, "spans").union(marked.where("NOT possible").select(
+            *texts.columns, F.lit(None).alias("spans")))
 
 
 def _settled(groups: dict[int, dict[tuple[bytes, bytes], list]], window: int) -> pa.RecordBatch:
@@ -258,8 +303,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(removed, pairs),
                  pa.array(kept, pa.binary())], ["doc_id", "text_hash", "n_bytes", "removed", "kept"])
 
-    return (texts.withColumn("text_hash", F.xxhash64("text"))
-            .join(repeated_spans(texts, window), ["doc_id", "text_hash"], "left")
+    return (_with_spans(texts.withColumn("text_hash", F.xxhash64("text")), repeated_spans(texts, window))
             .select("doc_id", "text_hash", "spans", "text")
             .mapInArrow(remove, "doc_id long, text_hash long, n_bytes long, "
                                 "removed array<struct<start: long, end: long>>, kept binary"))
@@ -287,12 +331,12 @@ def cut_texts(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return pd.Series(out, dtype=object)
 
     # The text's hash tells texts without an id apart.
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    spans = repeated_spans(docs.select(doc.alias("doc_id"), "text"), window).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-    found = docs.join(spans, (doc == F.col("_doc"))
-                      & (F.xxhash64("text") == F.col("_hash")), "left")
-    return found.withColumn("text", cut("text", "_spans")).drop("_doc", "_hash", "_spans")
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id")
+    own = docs.select(doc, F.xxhash64("text").alias("text_hash"), "text",
+                      F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    found = _with_spans(own, repeated_spans(own.select("doc_id", "text"), window))
+    return found.select(*[cut("text", "spans").alias("text") if c == "text" else F.col("row")[c].alias(c)
+                          for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
