@@ -43,3 +43,14 @@ def test_passages_of_short_words_are_cut(spark):
     cut = corpus_pipeline.cut_repeated_passages(
         spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert all(len(r["text"]) < 30 for r in cut.collect())
+
+
+def test_stages_leave_columns_alone_that_share_names_with_their_own(spark):
+    rng = random.Random(3)
+    names = ["number", "epoch", "epochs", "row", "spans", "possible", "ledger", "component_id"]
+    rows = [(i, " ".join(str(rng.randrange(10**6)) for _ in range(60)), "web", *[str(777 + i)] * len(names))
+            for i in range(4)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        found = stage(spark, docs, "").collect()
+        assert found and all(r[n] == str(777 + r["doc_id"]) for r in found for n in names)
