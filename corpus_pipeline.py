@@ -23,13 +23,13 @@ PASSAGE = 220  # bytes; 51 words of prose are nearly always longer
 
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs``, with the length of the text as it is now."""
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.select(*[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(f"`{c}`")
+                         for c in docs.columns])
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``number`` that only rows with the same id and text share.
+    """The rows of ``docs`` as one column ``row``, so that no names clash, with a
+    ``number`` that only rows with the same id and text share.
 
     It is the id itself, for one text of each id.  Other texts of that id, and
     texts without an id, are documents of their own, with numbers above all ids.
@@ -41,14 +41,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
               .union(keys.where("doc_id IS NULL")).distinct().checkpoint())
     number = F.col("doc_id").cast("long")
     if others.isEmpty():
-        return docs.withColumn("number", number)
+        return docs.select(number.alias("number"), F.struct("*").alias("row"))
     above = (keys.agg(F.max("doc_id")).first()[0] or 0) + 1
     placed = row_positions(others, [], ["doc_id", "text_hash"], "place").select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"),
-        (F.col("place") + above).alias("_number")).checkpoint()
-    return (docs.join(placed, number.eqNullSafe(F.col("_doc"))
-                      & (F.xxhash64("text") == F.col("_hash")), "left")
-            .withColumn("number", F.coalesce("_number", number)).drop("_doc", "_hash", "_number"))
+        F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"),
+        (F.col("place") + above).alias("new")).checkpoint()
+    rows = docs.select(number.alias("own"), F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(placed, F.col("own").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")),
+                     "left").select(F.coalesce("new", "own").alias("number"), "row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -61,10 +61,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Keep the first document of each group of near-duplicates, as a single row.
     Different texts with the same id, or without one, are different documents."""
     numbered = _numbered(docs)
-    found = near_duplicates.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "text"))
+    found = near_duplicates.near_duplicates(
+        numbered.select(F.col("number").alias("doc_id"), "row.text"))
     first = found.where("doc_id = component_id").select(F.col("doc_id").alias("number"))
-    kept = numbered.join(first.distinct(), "number", "left_semi").dropDuplicates(["number"])
-    return _as_documents(kept, docs)
+    return numbered.join(first.distinct(), "number", "left_semi").dropDuplicates(["number"]).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -77,13 +77,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for."""
     numbered = _numbered(docs)
-    mixed = mixture.mix_sources(numbered.select(F.col("number").alias("doc_id"), "source",
-                                                mixture.word_count().alias("size")))
+    sized = numbered.select(F.col("number").alias("doc_id"), "row.source", "row.text").select(
+        "doc_id", "source", mixture.word_count().alias("size"))
+    mixed = mixture.mix_sources(sized)
     times = mixed.where("epochs > 0").groupBy(F.col("doc_id").alias("number")).agg(
         F.max("epochs").alias("epochs"))
-    taken = numbered.join(times, "number").withColumn(
-        "epoch", F.explode(F.sequence(F.lit(1), "epochs")))
-    return _as_documents(taken, docs)
+    return numbered.join(times, "number").select(
+        "row", F.explode(F.sequence(F.lit(1), "epochs"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
