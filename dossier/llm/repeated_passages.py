@@ -154,11 +154,12 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     folder = shared_path(spark, "repeated_passages", uuid.uuid4().hex)
     texts.mapInArrow(anchor, row + "place long, key long, whole long").write.parquet(folder)
     every = spark.read.parquet(folder)
-    # Most anchors occur once.  They go before anything wider than a key is grouped.
-    runs = every.join(every.groupBy("key").count().where("count > 1").select("key"),
-                      "key", "left_semi").checkpoint()
+    # Most anchors occur once.  They go before anything wider than a key is grouped.  The
+    # others are stored first: Spark splits a frequent key's rows only if it joins stored tables.
+    often = every.groupBy("key").count().where("count > 1").select("key").checkpoint()
+    runs = every.join(often, "key", "left_semi").checkpoint()
     kinds = runs.groupBy("key", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "place")).alias("one"))
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "place")).alias("one")).checkpoint()
     at = F.floor(F.col("place") / window**2)
     first = at - F.floor(F.col("place") / window) % window
     last = at - F.col("place") % window
