@@ -32,7 +32,7 @@ OVERLAP = 1_024
 class ByteBpe:
     """Encodes pieces by a rank file and remembers at most ``capacity`` of them."""
 
-    def __init__(self, path: str, capacity: int = 600_000) -> None:
+    def __init__(self, path: str, capacity: int = 200_000) -> None:
         import regex
         import tiktoken
 

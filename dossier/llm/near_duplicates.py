@@ -109,7 +109,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, asked: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, items)``, all shingles of the documents whose ids ``asked`` has."""
+    """``(doc_id, items)``, all shingles of each text of the documents whose ids ``asked`` has."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,8 +117,9 @@ def full_sets(docs: DataFrame, asked: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "items"])
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id", "left_semi")
-            .dropDuplicates(["doc_id"]).mapInArrow(full, "doc_id long, items array<long>"))
+    return (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+            .join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_hash"])
+            .drop("text_hash").mapInArrow(full, "doc_id long, items array<long>"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,

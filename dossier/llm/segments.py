@@ -26,7 +26,7 @@ class SegmentMemo:
     are kept; frequent ones come early in any text, so the first ones stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 600_000,
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 200_000,
                  longest: int = 48) -> None:
         self._encode, self._capacity, self._longest = encode, capacity, longest
         self._known: dict[str, bytes] = {}
