@@ -235,8 +235,8 @@ HISTORY_COVERAGE_SQL = "\nUNION ALL\n".join(
 def approx_category_cardinality(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct values of every text column of every source table.
 
-    Sizes the vocabularies before they are built: small ones are counted
-    exactly, large ones by a HyperLogLog++ sketch within about 1 % error.
+    Sizes the vocabularies before they are built.  One sketch per column keeps a
+    bounded number of hashes, for a standard error below 1 %.
     """
     frames = []
     for t in SOURCE_TABLES:

@@ -329,7 +329,11 @@ def scoring_rows(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def score_new_applicants(spark: SparkSession, root: str) -> DataFrame:
     """Probability of default of every applicant awaiting a decision, from the
-    saved model and training-fitted state; written as a table."""
+    saved model and training-fitted state; written as a table.
+
+    Uses the latest model that ``train_default_model`` or a scoring job fitted for the
+    tables under ``root``.  After replacing these tables, train again first.
+    """
     out = fitted_run(spark, root, "default", PRODUCTION, reuse=True)
     scores = score_prepared(spark, out, scoring_rows(spark, root, out)).select(KEY, "SCORE")
     path = f"{out}/scores"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Schemas of source tables already read in a session, keyed by (application id,
-# path).  Source tables are read-only inputs; reusing their schema skips the
-# footer read and inference on every job, while files are still listed anew.
-_SCHEMAS: dict[tuple[str, str], StructType] = {}
+# path, time of the last change).  Reusing them skips the footer read and inference
+# on every job, while files are still listed anew.
+_SCHEMAS: dict[tuple[str, str, int], StructType] = {}
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,11 +18,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _changed(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last changed; 0 if there is none."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(place).getModificationTime() if files.exists(place) else 0
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet source table; Catalyst prunes columns and pushes
     filters into the scan."""
     path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.sparkContext.applicationId, path, _changed(spark, path))
     schema = _SCHEMAS.get(key)
     if schema is None:
         df = spark.read.parquet(path)
