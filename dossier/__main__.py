@@ -12,19 +12,24 @@ import argparse
 from pyspark.sql import SparkSession
 
 from dossier.plans import (
+    application_update,
     blocks,
+    drift,
     evaluation,
     export,
     history_features,
+    importance,
     ingest,
+    join_shapes,
     model_inputs,
     quality,
+    score_bands,
     training,
 )
 from dossier.streaming import history_streams
 
 _MODULES = (history_features, blocks, quality, model_inputs, evaluation, training, ingest,
-            export, history_streams)
+            export, application_update, drift, importance, join_shapes, score_bands, history_streams)
 
 
 def _job(name: str):
