@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from dossier.plans import (
     application_update,
+    archives,
     blocks,
     drift,
     evaluation,
@@ -23,13 +24,16 @@ from dossier.plans import (
     join_shapes,
     model_inputs,
     quality,
+    repayment,
+    rescoring,
     score_bands,
     training,
 )
 from dossier.streaming import history_streams
 
 _MODULES = (history_features, blocks, quality, model_inputs, evaluation, training, ingest,
-            export, application_update, drift, importance, join_shapes, score_bands, history_streams)
+            export, application_update, drift, importance, join_shapes, score_bands, archives,
+            repayment, rescoring, history_streams)
 
 
 def _job(name: str):

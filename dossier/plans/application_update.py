@@ -53,6 +53,32 @@ def _row(df: DataFrame, columns: list[str]) -> F.Column:
                       for c in columns])
 
 
+def latest_applications(update: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``update``, stored, without those that have no id.  Of several with
+    one id, the largest stays."""
+    others = [c for c in columns if c != PREV_ID]
+    return update.where(F.col(PREV_ID).isNotNull()).groupBy(PREV_ID).agg(
+        F.max(F.struct(*others)).alias("_new")).select(PREV_ID, "_new.*").checkpoint()
+
+
+def changed_applications(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Applicant and id of each application in ``new`` that ``old`` lacks or has with other
+    values.  One that moves between two applicants has a row for each."""
+    others = [c for c in old.columns if c != PREV_ID]
+    # The stored table meets only the ids of the update, which can be sent to it if they are few.
+    before = old.join(new.select(PREV_ID), PREV_ID, "left_semi").select(
+        PREV_ID, F.col(KEY).alias("_was"), _row(old, others).alias("_old"))
+    compared = new.select(PREV_ID, KEY, _row(new, others).alias("_new")).join(before, PREV_ID, "left")
+    return compared.where("_old IS NULL OR NOT (_new <=> _old)").select(
+        PREV_ID, F.explode(F.array_distinct(F.array(KEY, "_was"))).alias(KEY)).where(F.col(KEY).isNotNull())
+
+
+def updated_applications(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``old`` with the applications of ``new`` added or put in place of those with their ids."""
+    return old.join(new.select(PREV_ID), PREV_ID, "left_anti").select(*old.columns).unionByName(
+        new.select(*old.columns))
+
+
 def _content(update: DataFrame) -> str:
     """A digest of the rows of ``update``, whatever their order."""
     sums = [F.sum(F.xxhash64(F.lit(salt), *sorted(update.columns)).cast("decimal(38,0)"))
@@ -92,20 +118,9 @@ def apply_update(applicants: DataFrame, tables: Mapping[str, DataFrame], update:
         return spark.read.parquet(f"{last['FOLDER']}/features")
     folder = f"{store}/{uuid.uuid4().hex}"
     old = spark.read.parquet(f"{last['FOLDER']}/applications")
-    others = [c for c in old.columns if c != PREV_ID]
-    new = update.where(F.col(PREV_ID).isNotNull()).groupBy(PREV_ID).agg(
-        F.max(F.struct(*others)).alias("_new")).select(PREV_ID, "_new.*").checkpoint()
-    ids = new.select(PREV_ID)
-
-    # The stored table meets only the ids of the update, which can be sent to it if they are few.
-    before = old.join(ids, PREV_ID, "left_semi").select(
-        PREV_ID, F.col(KEY).alias("_was"), _row(old, others).alias("_old"))
-    compared = new.select(PREV_ID, KEY, _row(new, others).alias("_new")).join(before, PREV_ID, "left")
-    compared.where("_old IS NULL OR NOT (_new <=> _old)").select(
-        F.explode(F.array(KEY, "_was")).alias(KEY)).where(F.col(KEY).isNotNull()).distinct() \
-        .write.parquet(f"{folder}/refreshed")
-    old.join(ids, PREV_ID, "left_anti").select(*old.columns).unionByName(
-        new.select(*old.columns)).write.parquet(f"{folder}/applications")
+    new = latest_applications(update, old.columns)
+    changed_applications(old, new).select(KEY).distinct().write.parquet(f"{folder}/refreshed")
+    updated_applications(old, new).write.parquet(f"{folder}/applications")
 
     touched = spark.read.parquet(f"{folder}/refreshed")
     current = spark.read.parquet(f"{folder}/applications")

@@ -27,8 +27,22 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
         raise ValueError(f"unsupported format {fmt!r}")
 
 
-def _is_missing(cell: str) -> str:
-    return f"({cell} IS NULL OR {cell} IN ({', '.join(repr(t) for t in MISSING_CELLS)}))"
+def is_missing(cell: str, tokens: tuple[str, ...] = MISSING_CELLS) -> str:
+    """SQL that tells whether the text ``cell`` stands for a missing value."""
+    return f"({cell} IS NULL OR {cell} IN ({', '.join(repr(t) for t in tokens)}))"
+
+
+# The type of a column whose widest cell has this rank.  Without present cells it is 0.
+TYPE_OF_RANK = {0: "double", 1: "bigint", 2: "double", 3: "string"}
+
+
+def cell_rank(cell: str, tokens: tuple[str, ...] = MISSING_CELLS) -> str:
+    """SQL of how wide a type the text ``cell`` needs: 0 if missing, then whole number of
+    64 bits, decimal number and text.  The maximum over any cells is the rank of all."""
+    return (f"CASE WHEN {is_missing(cell, tokens)} THEN 0 "
+            rf"WHEN {cell} RLIKE r'^[+-]?[0-9]+\z' AND try_cast({cell} AS BIGINT) IS NOT NULL THEN 1 "
+            rf"WHEN {cell} RLIKE r'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z' THEN 2 "
+            "ELSE 3 END")
 
 
 def column_types(cells: DataFrame) -> dict[str, str]:
@@ -39,17 +53,9 @@ def column_types(cells: DataFrame) -> dict[str, str]:
     has a type of its own and the widest wins, so any number of files, in any order,
     gives the same types in one pass.
     """
-    widest = []
-    for i, name in enumerate(cells.columns):
-        c = ident(name)
-        widest.append(F.expr(
-            f"max(CASE WHEN {_is_missing(c)} THEN 0 "
-            f"WHEN {c} RLIKE '^[+-]?[0-9]+$' AND try_cast({c} AS BIGINT) IS NOT NULL THEN 1 "
-            f"WHEN {c} RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$' THEN 2 "
-            f"ELSE 3 END) AS c{i}"))
+    widest = [F.expr(f"max({cell_rank(ident(c))}) AS c{i}") for i, c in enumerate(cells.columns)]
     found = cells.agg(*widest).first() if widest else []
-    return {name: {1: "bigint", 3: "string"}.get(rank, "double")
-            for name, rank in zip(cells.columns, found)}
+    return {name: TYPE_OF_RANK[rank or 0] for name, rank in zip(cells.columns, found)}
 
 
 def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -64,5 +70,5 @@ def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
         return reader.schema(schema).csv(path)
     cells = reader.csv(path)
     return cells.selectExpr(*[
-        f"CAST(CASE WHEN {_is_missing(ident(c))} THEN NULL ELSE {ident(c)} END AS {kind}) AS {ident(c)}"
+        f"CAST(CASE WHEN {is_missing(ident(c))} THEN NULL ELSE {ident(c)} END AS {kind}) AS {ident(c)}"
         for c, kind in column_types(cells).items()])
