@@ -100,15 +100,19 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
 
     Rows without a language or a letter are left out.  At most ``per_language``
     different texts of each language are used, those with the smallest hash; they are
-    counted and clustered in one task per language.  Centroids and document
+    counted and clustered in one task per language.  They are chosen by hash alone, so
+    only their own texts are shuffled.  Centroids and document
     frequencies, whose size depends on the number of languages alone, are
     gathered on the driver.
     """
-    order = Window.partitionBy("lang").orderBy("key", "text")
-    sample = (labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-              .select("lang", "text", F.xxhash64("text").alias("key")).distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-              .select("lang", "text"))
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
+        "lang", "text", F.xxhash64("text").alias("key"))
+    order = Window.partitionBy("lang").orderBy("key")
+    chosen = usable.select("lang", "key").distinct().withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
+    # At most per_language short rows of each language, so they can go to every task.
+    sample = usable.join(F.broadcast(chosen), ["lang", "key"]).groupBy("lang", "key").agg(
+        F.min("text").alias("text")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,9 @@ of every key phrase, the template and the word's place in it.  A file's rare
 licence words are looked up; where those of one template stand at the same
 distance as in the template, its key phrase is verified.  How rare a word is
 follows from the number of documents that have it.
+
+Index and templates are constant tables inside one expression, so a further template
+adds entries to them and no work for texts without its words.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RARE_WORDS = 2  # that a template is looked up by
+LONGEST = 2**32  # more words than a text can have
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,25 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> dict[str, int]:
     return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
+def _template_table() -> Column:
+    """All templates as one constant array."""
+    return F.array(*[F.struct(
+        F.lit(t.label).alias("label"), F.lit(t.common).alias("common"), F.lit(t.offset).alias("offset"),
+        F.array(*map(F.lit, t.key.split())).alias("key"),
+        F.array(*map(F.lit, t.notice.split())).alias("notice")) for t in TEMPLATES])
+
+
+def _postings(frequencies: dict[str, int]) -> list[dict[str, list[tuple[int, int]]]]:
+    """For the rarest word of every key phrase, the second rarest and so on: the templates
+    that have it there, and its place in their key phrases."""
+    index: list[dict[str, list[tuple[int, int]]]] = [{} for _ in range(RARE_WORDS)]
+    for number, template in enumerate(TEMPLATES):
+        rare = sorted(enumerate(template.key.split()), key=lambda p: (frequencies.get(p[1], 0), p))
+        for own, (place, word) in zip(index, rare * RARE_WORDS):
+            own.setdefault(word, []).append((number, place))
+    return index
+
+
 def scan_licences(docs: DataFrame, frequencies: dict[str, int], text: str = "text") -> DataFrame:
     """``docs`` with a column ``licences``: ``n_words`` of the text and ``found``, an
     array of ``(label, common, start, score)`` with a row for each notice.
@@ -76,37 +99,40 @@ def scan_licences(docs: DataFrame, frequencies: dict[str, int], text: str = "tex
     the whole notice that stands there.  A null text has no words.  A column
     that is already called ``licences`` is replaced.
     """
-    rare = {t: sorted(enumerate(t.key.split()), key=lambda p: (frequencies.get(p[1], 0), p))
-            [:RARE_WORDS] for t in TEMPLATES}
-    indexed = sorted({word for places in rare.values() for _, word in places})
-
-    def starts(hits: Column, place: int, word: str) -> Column:
-        return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["at"] - place)
-
-    def notices(words: Column, hits: Column, t: Template) -> Column:
-        (first, *others), key = rare[t], t.key.split()
-        found = starts(hits, *first)
-        for other in others:
-            found = F.array_intersect(found, starts(hits, *other))
-        found = F.filter(found, lambda s: (s >= 0) & (F.slice(
-            words, F.greatest(s, F.lit(0)) + 1, len(key)) == F.array(*map(F.lit, key))))
-        notice = t.notice.split()
-
-        def score(start: Column) -> Column:
-            there = [F.coalesce(F.get(words, start + (i - t.offset)) == w, F.lit(False)).cast("int")
-                     for i, w in enumerate(notice)]
-            return sum(there[1:], there[0]) / len(notice)
-
-        return F.transform(found, lambda s: F.struct(
-            F.lit(t.label).alias("label"), F.lit(t.common).alias("common"), s.alias("start"),
-            score(s).alias("score")))
+    templates, index = _template_table(), _postings(frequencies)
+    indexed = sorted(set().union(*index))
+
+    def candidates(hits: Column, postings: dict[str, list[tuple[int, int]]]) -> Column:
+        """Template and start of the key phrases that the words in ``hits`` may belong to,
+        as one number each."""
+        table = F.create_map(*[c for word, entries in postings.items() for c in (F.lit(word), F.array(*[
+            F.struct(F.lit(n).alias("template"), F.lit(place).alias("place")) for n, place in entries]))])
+        return F.flatten(F.transform(F.filter(hits, lambda h: h["word"].isin(list(postings))), lambda h: F.transform(
+            F.filter(table[h["word"]], lambda p: p["place"] <= h["at"]),
+            lambda p: p["template"] * F.lit(LONGEST) + h["at"] - p["place"])))
+
+    def notice(words: Column, template: Column, start: Column) -> Column:
+        there = F.filter(template["notice"], lambda w, i: F.get(words, start + i - template["offset"]) == w)
+        return F.struct(template["label"].alias("label"), template["common"].alias("common"),
+                        start.alias("start"), (F.size(there) / F.size(template["notice"])).alias("score"))
 
     def scan(words: Column) -> Column:
         hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
                         lambda h: h["word"].isin(indexed))
-        found = F.transform(F.array(hits), lambda h: F.concat(*[notices(words, h, t)
-                                                                for t in TEMPLATES]))[0]
-        return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("found"))
+
+        def verified(h: Column) -> Column:
+            both = candidates(h, index[0])
+            for postings in index[1:]:
+                both = F.array_intersect(both, candidates(h, postings))
+            placed = F.transform(F.array_sort(both), lambda c: F.struct(
+                F.get(templates, (c / LONGEST).cast("int")).alias("template"),
+                (c % LONGEST).cast("int").alias("start")))
+            kept = F.filter(placed, lambda p: F.slice(
+                words, p["start"] + 1, F.size(p["template"]["key"])) == p["template"]["key"])
+            return F.transform(kept, lambda p: notice(words, p["template"], p["start"]))
+
+        return F.struct(F.size(words).cast("long").alias("n_words"),
+                        F.transform(F.array(hits), verified)[0].alias("found"))
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "licences"]
     return docs.select(*kept, F.transform(F.array(file_words(text)), scan)[0].alias("licences"))

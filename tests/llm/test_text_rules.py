@@ -62,3 +62,28 @@ def test_licence_notices(spark):
     assert rows == {0: [("mit", 1), ("mit", 5)], 1: [("mit", 0)], 2: [],
                     3: [("all-rights-reserved", 0)], 4: [], 5: [],
                     6: [("apache-2", 0), ("cc-by-nc", 5)], 7: [("cc-by-nc", 2)]}
+
+
+def plain_licences(text):
+    """Word count and all places of the common phrases, by comparing every place."""
+    words = [w for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+",
+                                 re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    found = [(i, label) for phrase, label in phrases.items() for i in range(len(words))
+             if words[i:i + len(phrase.split())] == phrase.split()]
+    starts = [i for i, _ in found]
+    return (len(words), len(found), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in found})))
+
+
+def test_common_licences_match_a_plain_search(spark, scratch):
+    texts = [None, "", "CC-BY-NC cc by cc by nc by nc", "under the MIT license, under the mit License 2",
+             "apache license version 2 under the mit", "x " * 5000 + "Apache License (Version 2.0) cc by nc",
+             "license mit the under", "cc by nc " * 300, "écc by nc İcc by nc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in licences.document_licences(spark, scratch).collect()}
+    for i, text in enumerate(texts):
+        r = found[i]
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == plain_licences(text)
+        assert set(r["base_labels"].split(",")) <= set(r["labels"].split(",")) | {""} and 0 <= r["score"] <= 1
