@@ -15,6 +15,7 @@ from dossier.plans import (
     application_update,
     archives,
     blocks,
+    cross_validation,
     drift,
     evaluation,
     export,
@@ -33,7 +34,7 @@ from dossier.streaming import history_streams
 
 _MODULES = (history_features, blocks, quality, model_inputs, evaluation, training, ingest,
             export, application_update, drift, importance, join_shapes, score_bands, archives,
-            repayment, rescoring, history_streams)
+            repayment, rescoring, cross_validation, history_streams)
 
 
 def _job(name: str):

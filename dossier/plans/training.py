@@ -107,7 +107,13 @@ def prepare(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, Prepro
     read back from storage, so every fitting pass and every round starts from
     stored rows instead of recomputing the feature build."""
     split_features(spark, root).write.mode("overwrite").parquet(f"{out}/features")
-    features = spark.read.parquet(f"{out}/features")
+    return prepare_features(spark.read.parquet(f"{out}/features"), out)
+
+
+def prepare_features(features: DataFrame, out: str) -> tuple[DataFrame, PreprocessState]:
+    """Fit preprocessing on the training split of stored ``features``, apply it to all of
+    them, and write both results under ``out``."""
+    spark = features.sparkSession
     state = fit_preprocessing(features)
     state.save(f"{out}/state")
     state = PreprocessState.load(spark, f"{out}/state")
