@@ -31,3 +31,10 @@ def test_the_first_fold_is_the_usual_split(spark, data_dir):
     assert cross_validation.fold_split(usual, 0).exceptAll(usual).isEmpty()
     held = [cross_validation.fold_split(usual, k).where("SPLIT = 'test'") for k in range(5)]
     assert sum(h.count() for h in held) == usual.count()
+
+
+def test_report_of_two_folds(spark):
+    scored = spark.createDataFrame([(0, 1, 0.9), (0, 0, 0.1), (1, 1, 0.4), (1, 0, 0.6)],
+                                   "FOLD int, TARGET int, SCORE double")
+    found = {r["FOLD"]: (r["ACCURACY"], r["AUC"]) for r in cross_validation.fold_report(scored).collect()}
+    assert found == {"0": (1.0, 1.0), "1": (0.0, 0.0), "mean": (0.5, 0.5), "deviation": (0.5, 0.5)}
