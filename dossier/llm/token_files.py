@@ -14,6 +14,7 @@ per document in ascending id order, and ``ranks`` with the id of each rank.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,15 +22,22 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dossier.llm.segments import SegmentMemo, segments
 from dossier.session import shared_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+TOGETHER = 1 << 23  # bytes of text whose words are found together, about
+JOINT = 4096  # words that the tokenizer gets as one text
+REMEMBERED = 600_000  # words
+LONGEST = 48  # characters of a word that is remembered
+
+# The characters of Unicode's White_Space property.
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 # Row c: which of the 16 byte places of four ranks hold data under control byte c.
 PLACES = np.array([[b <= (c >> (2 * i) & 3) for i in range(4) for b in range(4)]
@@ -55,42 +63,82 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-@cache
-def _encoder(path: str):
-    """A function from a text to its ids, kept for the life of a worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    opening = np.zeros(tokenizer.get_vocab_size(), bool)
-    opening[[i for token, i in tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
-
-    def whole(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+class Encoder:
+    """Encodes many texts at once, each different word only once.
 
-    def encode(parts: list[str]) -> list[bytes]:
-        """The ids of segments.  Those that start with their only space are encoded
-        as one text, in which each id that starts with a space opens a segment."""
-        joint = [p for p in parts if p.rfind(" ") == 0]
-        ids = whole("".join(joint))
-        starts = np.flatnonzero(opening[ids]).tolist()
-        codes, found = ids.tobytes(), {}
-        for part, a, b in zip(joint, starts, [*starts[1:], len(ids)]):
-            found[part] = codes[4 * a:4 * b]
-        return [found[p] if p in found else whole(p).tobytes() for p in parts]
+    No token runs from a character that isn't white space into a space, so a text
+    can be cut there.  Words are found, and told apart, for all texts together.
+    Ids of words are remembered; ``REMEMBERED`` and those of the last texts at most.
+    """
 
-    memo = SegmentMemo(encode)
+    def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._uncut = "|".join(["^ ", f"[{WHITE_SPACE}] ", *special])
+        self._opening = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._opening[[i for token, i in self._tokenizer.get_vocab().items()
+                       if token.startswith("Ġ")]] = True
+        self._known: dict[str, bytes] = {}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+
+    def _after_space(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        known = self._known
+        missing = [w for w in words if w not in known]
+        # In a joint text, each id that starts with a space opens a word.
+        joint = [w for w in missing if w and not w[-1].isspace()]
+        fresh = {}
+        for at in range(0, len(joint), JOINT):
+            part = joint[at:at + JOINT]
+            codes = self._whole([" " + " ".join(part)])[0]
+            starts = (4 * np.flatnonzero(self._opening[np.frombuffer(codes, "<u4")])).tolist()
+            fresh.update((w, codes[a:b]) for w, a, b in zip(part, starts, [*starts[1:], len(codes)]))
+        if len(joint) < len(missing):
+            alone = [w for w in missing if w not in fresh]
+            fresh.update(zip(alone, self._whole([" " + w for w in alone])))
+        known.update(fresh)
+        found = [known[w] for w in words]
+        if len(known) > REMEMBERED:  # frequent words are among the last ones, too
+            self._known = {w: c for w, c in zip(words, found) if len(w) <= LONGEST}
+        return found
+
+    def _cut(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of texts that can be cut at every space."""
+        parts = pc.split_pattern(texts, " ")
+        ends = parts.offsets.to_numpy()
+        words = parts.flatten().dictionary_encode()
+        firsts = pc.list_element(parts, 0).to_pylist()
+        codes = [*self._after_space(words.dictionary.to_pylist()), *self._whole(firsts)]
+        own = words.indices.to_numpy().copy()
+        own[ends[:-1]] = len(words.dictionary) + np.arange(len(firsts))  # no space before these
+        joined = pa.array(codes, pa.large_binary()).take(pa.array(own))
+        after = np.frombuffer(joined.buffers()[1], np.int64)[ends] // 4
+        return np.split(np.frombuffer(joined.buffers()[2], "<u4", after[-1]), after[1:-1])
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; none for one that is null."""
+        texts = pc.fill_null(texts, "")
+        piece = np.cumsum(pc.binary_length(texts).to_numpy()) // TOGETHER
+        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+        for start, end in zip(edges, edges[1:]):
+            own = texts[start:end]
+            uncut = pc.match_substring_regex(own, self._uncut)
+            cut = own.filter(pc.invert(uncut))
+            found = iter(self._cut(cut) if len(cut) else [])
+            for text, is_uncut in zip(own, uncut.to_pylist()):
+                yield np.frombuffer(self._whole([text.as_py()])[0], "<u4") if is_uncut else next(found)
 
-    def ids(text: str | None) -> np.ndarray:
-        if not text:
-            return np.empty(0, "<u4")
-        if any(s in text for s in special):
-            return whole(text)
-        return np.frombuffer(memo.lookup(segments(text)), "<u4")
 
-    return ids
+@cache
+def _encoder(path: str) -> Encoder:
+    """The encoder of a tokenizer, kept for the life of a worker."""
+    return Encoder(path)
 
 
 def _packed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -121,10 +169,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     packed = "doc_id long, n_tokens long, control binary, data binary"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = _encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
-            yield _with_numbers(batch, (np.append(ids(t.as_py()), np.uint32(end_id))
-                                        for t in batch.column(1)))
+            yield _with_numbers(batch, (np.append(found, np.uint32(end_id))
+                                        for found in encoder.ids(batch.column(1))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
@@ -146,22 +194,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     rank_of = np.zeros(max(ranked, default=0) + 1, "<u4")
     rank_of[ranked] = np.arange(len(ranked))
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _with_numbers(batch, (rank_of[numbers] for numbers in _packed(batch)))
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number the ids of a shard, whose documents come in order."""
+        """Turn ids into ranks and number them in a shard, whose documents come in order."""
         shard, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ends = start + np.cumsum(batch.column(1).to_numpy())
+            ranked = _with_numbers(batch, (rank_of[numbers] for numbers in _packed(batch)))
+            ends = start + np.cumsum(batch.column("n_tokens").to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(ends), shard, np.int32)),
-                 pa.array(ends - batch.column(1).to_numpy()), *batch.columns],
-                ["shard", "shard_start", *batch.schema.names])
+                 pa.array(ends - batch.column("n_tokens").to_numpy()), *ranked.columns],
+                ["shard", "shard_start", *ranked.schema.names])
             start = int(ends[-1]) if len(ends) else start
 
-    (encoded.mapInArrow(rank, packed).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ranks follow the shuffle, which first samples its input and would find them twice.
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(place, "shard int, shard_start long, " + packed).write.parquet(f"{folder}/shards"))
 
 

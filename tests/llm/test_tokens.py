@@ -4,6 +4,7 @@ import base64
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dossier.llm import byte_bpe, prefix_counts, token_files
@@ -50,6 +51,22 @@ def test_token_files_hold_the_librarys_ids_in_order(spark, docs, texts, tokenize
         start += len(ids)
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts(tokenizers, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "REMEMBERED", 5)
+    monkeypatch.setattr(token_files, "TOGETHER", 40)
+    path = os.path.join(tokenizers, token_files.TOKENIZER)
+    texts = [None, "", " ", "a", " a", "a ", "a  b", "x\n", "x\n y", "a \n", "a b\n", "a b ", "it's we'll",
+             "<|endoftext|> a", "a <|endoftext|>b", "\u3000 a", "a\x85 b", "a\xa0b c", "a\x1c b", "z \x1c",
+             "one two one", "two one " * 20, "caf\xe9 \U0001f600 b", "\t\t a", "a\r\n b"]
+    encoder, whole = token_files.Encoder(path), Tokenizer.from_file(path)
+    for _ in range(2):
+        found = list(encoder.ids(pa.array(texts)))
+        assert [f.tolist() for f in found] == [
+            whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_of_no_documents(spark, no_docs, tokenizers, scratch):
     token_files.write_token_files(no_docs, f"{scratch}/none",
                                   os.path.join(tokenizers, token_files.TOKENIZER))
