@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions import is_missing, numeric_columns
+from dossier.functions.hashing import row_digest
 from dossier.operators.profiling import (
     approx_distinct_categories,
     covered_keys,
@@ -120,14 +121,16 @@ def _key_metrics(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
     """``(TABLE_NAME, METRIC, VALUE)`` rows of one history table."""
     df = read_table(spark, root, table)
     # Rows, repeats and null applicant ids in one pass: copies are counted per
-    # distinct row (map-side), then summed.
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    # distinct row (map-side), then summed.  Only digests of rows are shuffled.
+    counts = [F.count(F.lit(1)).alias("_n")]
+    if KEY in df.columns:
+        counts.append(F.count_if(F.col(KEY).isNull()).alias("_no_key"))
+    copies = df.groupBy(row_digest(df.columns).alias("_row")).agg(*counts)
     stats = [F.sum("_n").alias("N_ROWS"), F.sum(F.col("_n") - 1).alias("REPEATED_ROWS")]
     if KEY in df.columns:
-        stats.append(F.sum(F.when(F.col(KEY).isNull(), F.col("_n")).otherwise(0))
-                     .alias("NULL_CURR"))
-    counts = copies.agg(*stats)
-    out = [_metric(counts, table, m, m) for m in counts.columns]
+        stats.append(F.sum("_no_key").alias("NULL_CURR"))
+    totals = copies.agg(*stats)
+    out = [_metric(totals, table, m, m) for m in totals.columns]
     if KEY in df.columns:
         applicants = (read_table(spark, root, APPLICANTS).select(KEY)
                       .unionByName(read_table(spark, root, SCORING_APPLICANTS).select(KEY)))

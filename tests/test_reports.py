@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from dossier.functions.hashing import row_digest
 from dossier.plans import join_shapes
 from dossier.plans.drift import feature_drift
 from dossier.plans.importance import exchanged, source_columns
@@ -72,3 +73,11 @@ def test_join_shapes_show_a_join_that_multiplies(spark):
     good, bad = base.where("id < 5"), base.union(base.where(F.col("id") == 3))
     found = join_shapes.stage_shapes(base, [[(good, 2)], [(bad, 1), (good, 3)]], "id", 4).collect()
     assert [tuple(r) for r in found] == [(1, 10, 10, 4), (2, 10, 10, 6), (3, 11, 10, 10)]
+
+
+def test_row_digests_tell_apart_what_a_distinct_does(spark):
+    rows = spark.createDataFrame(
+        [(1, None, "a", 0.5), (None, 1, "a", 0.5), (1, None, "a", 0.5), (1, 1, None, float("nan")),
+         (1, 1, None, float("nan")), (1, 1, "", None), (1, 1, None, None), (None, None, None, 0.0),
+         (None, None, None, -0.0)], "x int, y int, `z z` string, w double")
+    assert rows.groupBy(row_digest(rows.columns)).count().count() == rows.distinct().count() == 6
