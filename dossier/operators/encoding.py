@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dossier.functions import category_value, clean_number
-from dossier.functions.sql_text import number
+from dossier.functions.sql_text import ident, number
 from dossier.operators.ordering import row_positions
 
 UNSEEN_CODE = -1
@@ -99,6 +100,28 @@ def apply_vocabulary(df: DataFrame, vocabulary: DataFrame,
     return out.select(*[coded.get(c, df[c]) for c in df.columns])
 
 
+def index_categories(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace each categorical column by its code, as ``apply_vocabulary`` does, without joins.
+
+    For the inputs of a model, which has weights for every category, so that the
+    vocabulary is small enough for each task.  A join per column would copy
+    the whole wide row as many times.
+    """
+    if not columns:
+        return df
+    labels = {c: [] for c in columns}
+    for r in vocabulary.where(F.col("FEATURE").isin(list(columns))).orderBy("FEATURE", "CODE").collect():
+        labels[r["FEATURE"]].append(r["VALUE"])
+    texts = {f"_text{i}": category_value(F.col(ident(c)).cast("string")) for i, c in enumerate(columns)}
+    places = [f"_place{i}" for i in range(len(columns))]
+    indexer = StringIndexerModel.from_arrays_of_labels(
+        list(labels.values()), inputCols=list(texts), outputCols=places, handleInvalid="keep")
+    # The indexer gives unseen values the place after the last label.
+    codes = {c: F.when(F.col(p) < len(labels[c]), F.col(p)).otherwise(UNSEEN_CODE).cast("int").alias(c)
+             for c, p in zip(columns, places)}
+    return indexer.transform(df.withColumns(texts)).select(*[codes.get(c, F.col(ident(c))) for c in df.columns])
+
+
 # ------------------------------------------------------------------- scaling
 
 def fit_scaling(df: DataFrame, columns: Sequence[str], fill: float | None = 0.0) -> DataFrame:

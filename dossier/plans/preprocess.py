@@ -10,8 +10,8 @@ Fitting learns three small tables from training rows only:
 * ``scaling``    - mean and population deviation of each continuous feature,
                    taken after the zero fill.
 
-Applying the state is one projection plus one broadcast lookup per text
-feature; rows outside the training split never influence it, and applicants
+Applying the state is one projection, with a hash lookup for each category and no
+join; rows outside the training split never influence it, and applicants
 who arrive later get exactly the same layout (unseen values code to -1).
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dossier.functions import numeric_columns, string_columns
 from dossier.functions.sql_text import ident
-from dossier.operators.encoding import apply_vocabulary, fit_scaling, fit_vocabulary
+from dossier.operators.encoding import fit_scaling, fit_vocabulary, index_categories
 from dossier.operators.profiling import null_profile
 from dossier.plans.credit_schema import (
     BUREAU_ID,
@@ -111,7 +111,7 @@ def apply_preprocessing(features: DataFrame, state: PreprocessState,
     catalog = state.catalog.orderBy("COLUMN_INDEX").collect()
     stats = {r["FEATURE"]: (r["MEAN"], r["STD"]) for r in state.scaling.collect()}
     texts = [r["SOURCE"] for r in catalog if r["ROLE"] == CATEGORICAL]
-    coded = apply_vocabulary(features, state.vocabulary, texts)
+    coded = index_categories(features, state.vocabulary, texts)
     exprs = [ident(c) for c in keep if c in features.columns]
     for r in catalog:
         src, out = ident(r["SOURCE"]), ident(r["FEATURE"])
