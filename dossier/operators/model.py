@@ -4,7 +4,7 @@ Categorical codes become one-hot blocks as wide as their training
 vocabulary (an unseen code gives a zero block); continuous features pass
 through; ``VectorAssembler`` joins them.  The classifier is Spark ML's
 multilayer perceptron with sigmoid hidden layers and a two-way softmax
-output, trained by L-BFGS; gradients are aggregated across partitions.
+output.  Its weights may come from elsewhere, such as ``operators/network.py``.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HIDDEN_LAYERS = (80, 80, 40)
@@ -61,13 +62,24 @@ def classifier(n_inputs: int, label: str, max_iter: int, seed: int = 42,
                initial_weights=None, features: str = "features") -> MultilayerPerceptronClassifier:
     """Binary feed-forward classifier with hidden layers 80, 80, 40."""
     mlp = MultilayerPerceptronClassifier(
-        featuresCol=features, labelCol=label, layers=[n_inputs, *HIDDEN_LAYERS, 2],
+        featuresCol=features, labelCol=label, layers=layer_widths(n_inputs),
         maxIter=max_iter, seed=seed, solver="l-bfgs", blockSize=128, tol=1e-9)
     if initial_weights is not None:
         mlp.setInitialWeights(initial_weights)
     return mlp
 
 
+def layer_widths(n_inputs: int) -> list[int]:
+    return [n_inputs, *HIDDEN_LAYERS, 2]
+
+
+def model_of_weights(spark: SparkSession, n_inputs: int, weights) -> MultilayerPerceptronClassificationModel:
+    """The classifier with exactly these ``weights``: fitting without an iteration keeps them."""
+    nothing = spark.createDataFrame([(0.0, Vectors.sparse(n_inputs, {})), (1.0, Vectors.sparse(n_inputs, {}))],
+                                    ["label", "features"]).coalesce(1)
+    return classifier(n_inputs, "label", 0, initial_weights=Vectors.dense(weights)).fit(nothing)
+
+
 def positive_probability(scored: DataFrame, name: str = "SCORE") -> DataFrame:
     """Add the probability of class 1 as a double column."""
     return scored.withColumn(name, vector_to_array(F.col("probability"))[1])

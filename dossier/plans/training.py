@@ -25,14 +25,16 @@ from pyspark.sql import functions as F
 
 from dossier.operators.metrics import binary_metrics, log_loss_term, rank_auc
 from dossier.operators.model import (
-    classifier,
     input_pipeline,
     input_width,
+    layer_widths,
     load_model,
+    model_of_weights,
     positive_probability,
     save_model,
     with_category_slots,
 )
+from dossier.operators.network import ROWS_PER_TASK, fit_weights, initial_weights, network_inputs, network_scores
 from dossier.operators.sampling import assign_split
 from dossier.plans.credit_schema import APPLICANTS, KEY, LABEL, SCORING_APPLICANTS
 from dossier.plans.history_features import applicant_features
@@ -55,7 +57,7 @@ HISTORY_COLUMNS = ("ROUND", "TRAIN_LOSS", "VAL_LOSS", "VAL_ACCURACY", "VAL_AUC",
 class TrainingConfig:
     seed: int = SEED
     max_rounds: int = 50
-    iterations_per_round: int = 6  # few, so that early stopping ends near the best round
+    iterations_per_round: int = 6  # passes over the training rows; few, so that early stopping ends near the best round
     min_delta: float = 0.01
     patience: int = 5
     keep_improved: bool = False  # the last improving round's weights, not the last round's
@@ -134,8 +136,8 @@ def _scored(model, rows: DataFrame) -> DataFrame:
     return positive_probability(model.transform(rows))
 
 
-def _store_scores(model, rows: DataFrame, path: str) -> dict[str, float]:
-    """Write the label and score of ``rows``; return loss and accuracy of both splits."""
+def _store_scores(scored: DataFrame, path: str) -> dict[str, float]:
+    """Write split, label and score of ``scored``; return loss and accuracy of both splits."""
     seen = Observation()
     y, measures = F.col(LABEL), []
     for split, name in (("train", "TRAIN"), ("validation", "VAL")):
@@ -143,7 +145,7 @@ def _store_scores(model, rows: DataFrame, path: str) -> dict[str, float]:
         measures += [F.avg(F.when(own, log_loss_term(LABEL, "SCORE"))).alias(f"{name}_LOSS"),
                      F.avg(F.when(own, ((F.col("SCORE") > 0.5) == (y == 1)).cast("double")))
                      .alias(f"{name}_ACCURACY")]
-    _scored(model, rows).select("SPLIT", LABEL, "SCORE").observe(seen, *measures).write.mode(
+    scored.observe(seen, *measures).write.mode(
         "overwrite").parquet(path)
     return seen.get
 
@@ -174,9 +176,12 @@ def fit_rounds(spark: SparkSession, out: str, prepared: DataFrame, continuous: l
         inputs.write().overwrite().save(inputs_path)
 
     fitted_on = prepared.where(F.col("SPLIT").isin("train", "validation"))
-    rows = inputs.transform(with_category_slots(fitted_on, widths)).select(
-        "SPLIT", F.col(LABEL).cast("double").alias("label"), LABEL, "features").persist()
     n_inputs = input_width(continuous, widths)
+    layers = layer_widths(n_inputs)
+    tasks = min(spark.sparkContext.defaultParallelism, fitted_on.count() // ROWS_PER_TASK + 1)
+    # Rows keep their places when a run is resumed, and so do the steps of training.
+    rows = network_inputs(fitted_on, continuous, widths, KEY, "SPLIT", LABEL).repartition(tasks, KEY) \
+        .sortWithinPartitions(F.xxhash64(F.lit(config.seed), KEY)).persist()
 
     rounds_path = f"{out}/rounds"
     done = []
@@ -184,21 +189,19 @@ def fit_rounds(spark: SparkSession, out: str, prepared: DataFrame, continuous: l
         done = spark.read.parquet(rounds_path).orderBy("ROUND").collect()
     losses = [r["VAL_LOSS"] for r in done]
     flags, stopped = early_stopping(losses, config.min_delta, config.patience)
-    weights = None
+    weights = initial_weights(layers, config.seed)
     if done:
         last = MultilayerPerceptronClassificationModel.load(
             f"{out}/checkpoints/round_{done[-1]['ROUND']:03d}")
-        weights = last.weights
+        weights = last.weights.toArray().astype("float32")
     new_rounds = 0
     while not stopped and len(losses) < config.max_rounds:
         if stop_after is not None and new_rounds >= stop_after:
             break
         rnd = len(losses) + 1
-        mlp = classifier(n_inputs, "label", config.iterations_per_round, config.seed, weights)
-        model = mlp.fit(rows.where("SPLIT = 'train'"))
-        weights = model.weights
-        model.write().overwrite().save(f"{out}/checkpoints/round_{rnd:03d}")
-        m = _store_scores(model, rows, f"{out}/round_scores/ROUND={rnd}")
+        weights = fit_weights(rows.where("SPLIT = 'train'"), LABEL, layers, config.iterations_per_round, weights)
+        model_of_weights(spark, n_inputs, weights).write().overwrite().save(f"{out}/checkpoints/round_{rnd:03d}")
+        m = _store_scores(network_scores(rows, layers, weights, "SPLIT", LABEL), f"{out}/round_scores/ROUND={rnd}")
         losses.append(m["VAL_LOSS"])
         flags, stopped = early_stopping(losses, config.min_delta, config.patience)
         # One partition per round: a replayed round overwrites only itself.
