@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,18 +51,22 @@ def fold_report(scored: DataFrame) -> DataFrame:
 def cross_validate(spark: SparkSession, root: str, out: str, config: TrainingConfig = PRODUCTION) -> DataFrame:
     """Score every applicant with preprocessing and a model fitted on the other folds.
 
-    Features are built once.  Each fold's state, model and scores are written under ``out``,
-    and so is the report, as ``report``.
+    Features are built once, and the folds are fitted at the same time.  Each fold's state,
+    model and scores are written under ``out``, and so is the report, as ``report``.
     """
     split_features(spark, root).write.parquet(f"{out}/features")
     features = spark.read.parquet(f"{out}/features")
-    for fold in range(FOLDS):
+
+    def score_fold(fold: int) -> None:
         own = f"{out}/fold_{fold}"
         prepared, state = prepare_features(fold_split(features, fold), own)
         train_rounds(spark, own, prepared, state, config)
         score_prepared(spark, own, prepared.where("SPLIT = 'test'")).select(
             KEY, F.lit(fold).alias("FOLD"), F.col(LABEL).cast("long").alias(LABEL), "SCORE").write.parquet(
             f"{out}/scores/part={fold}")
+
+    with ThreadPool(FOLDS) as pool:
+        pool.map(inheritable_thread_target(spark)(score_fold), range(FOLDS))
     scored = spark.read.parquet(f"{out}/scores").drop("part")
     fold_report(scored).write.parquet(f"{out}/report")
     return scored
