@@ -20,14 +20,15 @@ DECAY = 0.3
 ROWS_PER_TASK = 10_000  # with fewer, tasks take too few steps between two averages
 
 
-def network_inputs(df: DataFrame, continuous: Sequence[str], widths: Mapping[str, int], *keep: str) -> DataFrame:
+def network_inputs(df: DataFrame, continuous: Sequence[str], widths: Mapping[str, int], *keep: str,
+                   number: str = "float") -> DataFrame:
     """The columns ``keep``, the continuous features as ``numbers``, and as ``places`` the input
     that each category sets to 1; a code outside the vocabulary has the place after the last."""
     end, start, places = len(continuous) + sum(widths.values()), len(continuous), []
     for c, k in widths.items():
         places.append(F.when((F.col(c) >= 0) & (F.col(c) < k), F.col(c) + start).otherwise(end).cast("int"))
         start += k
-    return df.select(*keep, F.array(*[F.col(c).cast("float") for c in continuous]).cast("array<float>").alias("numbers"),
+    return df.select(*keep, F.array(*[F.col(c).cast(number) for c in continuous]).cast(f"array<{number}>").alias("numbers"),
                      F.array(*places).cast("array<int>").alias("places"))
 
 
@@ -35,7 +36,7 @@ def _inputs(batch: pa.RecordBatch, width: int) -> np.ndarray:
     n = batch.num_rows
     numbers, places = (batch.column(c).flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
                        for c in ("numbers", "places"))
-    x = np.zeros((n, width + 1), np.float32)
+    x = np.zeros((n, width + 1), numbers.dtype)
     x[:, :numbers.shape[1]] = numbers
     x[np.arange(n)[:, None], places.astype(np.int64)] = 1
     return x[:, :width]
@@ -126,3 +127,34 @@ def network_scores(rows: DataFrame, layers: Sequence[int], weights: np.ndarray,
 
     schema = rows.select(*keep, F.lit(0.0).alias("SCORE")).schema
     return rows.select(*keep, "numbers", "places").mapInArrow(score, schema)
+
+
+def exchanged_scores(rows: DataFrame, layers: Sequence[int], weights: np.ndarray, numbers: Sequence[float],
+                     places: Sequence[int], *keep: str) -> DataFrame:
+    """The columns ``keep``, ``SCORE``, and ``OTHERS``: the score with only one feature at its
+    value in ``numbers`` or ``places``, for each.
+
+    Only the first layer's sums differ between these, by the weights of one feature.
+    """
+    layers, values, n_numbers = list(layers), np.array(numbers, np.float64), len(numbers)
+    codes = np.array(places, np.int64)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (first, offset), *rest = unpacked(weights, layers)
+        of_place = np.vstack([first, np.zeros((1, first.shape[1]))])
+        for batch in (b.slice(i, BATCH) for b in batches for i in range(0, b.num_rows, BATCH)):
+            n, x = batch.num_rows, _inputs(batch, layers[0])
+            own = batch.column("places").flatten().to_numpy(zero_copy_only=False).reshape(n, len(codes)).astype(np.int64)
+            sums = np.concatenate([np.zeros((n, 1, first.shape[1])),
+                                   (values - x[:, :n_numbers])[:, :, None] * first[:n_numbers],
+                                   of_place[codes] - of_place[own]], axis=1) + (x @ first + offset)[:, None]
+            p = _forward(rest, sigmoid(sums.reshape(-1, first.shape[1])))[1].reshape(n, -1)
+            same = np.concatenate([x[:, :n_numbers] == values, own == codes], axis=1)
+            others = np.where(same, p[:, :1], p[:, 1:])
+            ends = np.arange(n + 1, dtype=np.int32) * others.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [*[batch.column(c) for c in keep], pa.array(p[:, 0]), pa.ListArray.from_arrays(ends, others.ravel())],
+                [*keep, "SCORE", "OTHERS"])
+
+    schema = rows.select(*keep, F.lit(0.0).alias("SCORE"), F.array(F.lit(0.0)).alias("OTHERS")).schema
+    return rows.select(*keep, "numbers", "places").mapInArrow(score, schema)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dossier.functions.sql_text import category, ident
+from dossier.operators.model import load_model
+from dossier.operators.network import exchanged_scores, network_inputs
 from dossier.plans.application_update import changed_applications, latest_applications, updated_applications
 from dossier.plans.credit_schema import KEY, PREVIOUS, SCORING_APPLICANTS
 from dossier.plans.history_features import build_features, history_of, load_tables
 from dossier.plans.preprocess import CATEGORICAL, PreprocessState, apply_preprocessing
-from dossier.plans.training import PRODUCTION, fitted_run, score_prepared, scoring_rows
+from dossier.plans.training import PRODUCTION, category_widths, fitted_run, score_prepared, scoring_rows
 from dossier.session import new_run_path
 from dossier.sources.tables import read_table
 
@@ -74,6 +76,13 @@ def typical_values(train: DataFrame, state: PreprocessState) -> dict[str, float]
     return {r["FEATURE"]: codes[r["SOURCE"]] if r["ROLE"] == CATEGORICAL else 0.0 for r in catalog}
 
 
+def _numbered(ranked: DataFrame) -> DataFrame:
+    """One row for each reason in ``top``, numbered from 1."""
+    return ranked.select(KEY, "SCORE", F.posexplode("top").alias("place", "reason")).select(
+        KEY, (F.col("place") + 1).alias("REASON"), F.col("reason.feature").alias("FEATURE"),
+        (-F.col("reason.loss")).alias("EFFECT"), "SCORE")
+
+
 def score_reasons(prepared: DataFrame, typical: Mapping[str, float], names: Mapping[str, str], score,
                   reasons: int = REASONS) -> DataFrame:
     """The features that raise each applicant's score most.
@@ -99,9 +108,32 @@ def score_reasons(prepared: DataFrame, typical: Mapping[str, float], names: Mapp
     ranked = by_applicant.withColumn("names", reported).selectExpr(KEY, "SCORE", f"""slice(array_sort(filter(
         transform(all, v -> struct(v.s - SCORE AS loss, names[v._changed] AS feature)), v -> v.loss < 0)),
         1, {reasons}) AS top""")
-    return ranked.select(KEY, "SCORE", F.posexplode("top").alias("place", "reason")).select(
-        KEY, (F.col("place") + 1).alias("REASON"), F.col("reason.feature").alias("FEATURE"),
-        (-F.col("reason.loss")).alias("EFFECT"), "SCORE")
+    return _numbered(ranked)
+
+
+def network_reasons(prepared: DataFrame, typical: Mapping[str, float], names: Mapping[str, str],
+                    state: PreprocessState, model: str, reasons: int = REASONS) -> DataFrame:
+    """``score_reasons`` for the network saved in folder ``model``.
+
+    All scores of an applicant come from one row, which is neither repeated nor shuffled;
+    only its first reasons are.
+    """
+    continuous, widths = category_widths(state)
+    network = load_model(f"{model}/model").stages[-1]
+    places, start = [], len(continuous)
+    for c, k in widths.items():
+        places.append(start + int(typical[c]))
+        start += k
+    scored = exchanged_scores(
+        network_inputs(prepared, continuous, widths, KEY, number="double"), network.getLayers(),
+        network.weights.toArray(), [typical[c] for c in continuous], places, KEY)
+    reported = F.array(*[F.lit(names[f]) for f in [*continuous, *widths]])
+    first = scored.withColumn("names", reported).selectExpr(KEY, "SCORE", f"""slice(array_sort(filter(
+        transform(OTHERS, (s, i) -> struct(s - SCORE AS loss, names[i] AS feature)), v -> v.loss < 0)),
+        1, {reasons}) AS top""")
+    ranked = first.groupBy(KEY).agg(F.max("SCORE").alias("SCORE"), F.expr(
+        f"slice(array_sort(flatten(collect_list(top))), 1, {reasons})").alias("top"))
+    return _numbered(ranked)
 
 
 def explain_new_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -115,5 +147,4 @@ def explain_new_scores(spark: SparkSession, root: str) -> DataFrame:
     names = {r["FEATURE"]: r["SOURCE"] for r in state.catalog.collect()}
     path = f"{new_run_path(spark, root, 'reasons')}/rows"
     scoring_rows(spark, root, model).write.parquet(path)
-    return score_reasons(spark.read.parquet(path), typical, names,
-                         lambda rows: score_prepared(spark, model, rows))
+    return network_reasons(spark.read.parquet(path), typical, names, state, model)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dossier.plans import rescoring
 from dossier.plans.application_update import latest_applications, updated_applications
 from dossier.plans.history_features import load_tables
-from dossier.plans.training import PRODUCTION, fitted_run
+from dossier.plans.preprocess import PreprocessState
+from dossier.plans.training import PRODUCTION, fitted_run, score_prepared, scoring_rows
 from dossier.sources.tables import read_table
 
 
@@ -56,3 +57,26 @@ def test_new_scores_have_at_most_three_reasons(spark, fitted):
     assert len({(r["SK_ID_CURR"], r["REASON"]) for r in found}) == len(found)
     features = set(spark.read.parquet(f"{fitted[1]}/features").columns)
     assert {r["FEATURE"] for r in found} <= features
+
+
+def test_reasons_of_the_network_equal_those_of_scoring_every_change(spark, fitted):
+    root, model = fitted
+    state = PreprocessState.load(spark, f"{model}/state")
+    typical = rescoring.typical_values(spark.read.parquet(f"{model}/features").where("SPLIT = 'train'"), state)
+    names = {r["FEATURE"]: r["SOURCE"] for r in state.catalog.collect()}
+    rows = scoring_rows(spark, root, model).limit(3).checkpoint()
+    changed = []
+    for row in rows.collect():
+        own = row.asDict()
+        changed.append({**own, "CHANGED": None})
+        changed += [{**own, f: type(own[f])(v), "CHANGED": names[f]} for f, v in typical.items() if own[f] != v]
+    scored = score_prepared(spark, model, spark.createDataFrame(
+        changed, rows.withColumn("CHANGED", F.lit(None).cast("string")).schema)).select(
+        "SK_ID_CURR", "CHANGED", "SCORE").collect()
+    found = rescoring.network_reasons(rows, typical, names, state, model).collect()
+    whole = {k: s for k, f, s in scored if f is None}
+    for k, score in whole.items():
+        lost = sorted((s - score, f) for i, f, s in scored if i == k and f is not None and s < score)[:3]
+        own = sorted((r for r in found if r["SK_ID_CURR"] == k), key=lambda r: r["REASON"])
+        assert [r["FEATURE"] for r in own] == [f for _, f in lost]
+        assert [r["EFFECT"] for r in own] == pytest.approx([-s for s, _ in lost], abs=1e-12)
