@@ -300,6 +300,9 @@ def build_features(applicants: DataFrame, tables: Mapping[str, DataFrame],
     ``only`` restricts the output to the named blocks (``b01`` ... ``b14``,
     ``ratios``); names are planned over all blocks either way, so a block's
     columns are named as in the full table.
+
+    Each side of a join keeps its columns in one struct, so that every join copies it
+    whole and not value by value.
     """
     blocks = plan_blocks(tables, compat, weighted_nulls)
     plan_names(applicants.columns, blocks, compat)
@@ -307,14 +310,17 @@ def build_features(applicants: DataFrame, tables: Mapping[str, DataFrame],
     ratios = ratio_columns(compat) if only is None or "ratios" in only else {}
 
     base_cols = list(applicants.columns) if with_applicant_columns else [KEY]
-    out = applicants.select(*base_cols, *[v.alias(k) for k, v in ratios.items()])
-    for _, block in block_tables(blocks_used, tables, compat):
-        out = out.join(block, KEY, "left")
-
-    select = [ident(c) for c in [*base_cols, *ratios]]
+    own = F.struct(*base_cols, *[v.alias(k) for k, v in ratios.items()])
+    out, side = applicants.select(KEY, own.alias("_own")), {}
+    for i, (members, block) in enumerate(block_tables(blocks_used, tables, compat)):
+        side |= {b.name: f"_side{i}" for b in members}
+        out = out.join(block.select(KEY, F.struct(*[c for c in block.columns if c != KEY]).alias(f"_side{i}")),
+                       KEY, "left")
+
+    select = [f"_own.{ident(c)} AS {ident(c)}" for c in [*base_cols, *ratios]]
     for b in blocks_used:
         for base in b.bases:
-            c = b.output_sql(base)
+            c = f"{side[b.name]}.{b.output_sql(base)}"
             if b.fill is not None:
                 c = f"coalesce({c}, '{b.fill}')"
             select.append(f"{c} AS {ident(b.final[base])}")

@@ -24,6 +24,18 @@ def test_feature_build_plan_is_distributed(spark, data_dir):
     assert "Window" not in plan
 
 
+def test_joins_of_the_feature_build_pass_on_few_columns(spark, data_dir):
+    df = history_features.build_applicant_features(spark, f"{data_dir}/sf0.001")
+    plans, widths = [df._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        if plan.nodeName() == "Join":
+            widths.append(plan.output().size())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    assert len(widths) >= 10 and len(df.columns) > 200
+    assert max(widths) < 60  # a value that isn't in a struct is copied by every later join
+
+
 def test_every_shuffle_follows_a_partial_aggregate(spark, data_dir):
     df = history_features.feature_block(spark, f"{data_dir}/sf0.01", {"b04", "b05", "b12"})
     plan = _plan(df)
