@@ -124,24 +124,28 @@ def index_categories(df: DataFrame, vocabulary: DataFrame, columns: Sequence[str
 
 # ------------------------------------------------------------------- scaling
 
-def fit_scaling(df: DataFrame, columns: Sequence[str], fill: float | None = 0.0) -> DataFrame:
+def fit_scaling(df: DataFrame, columns: Sequence[str], fill: float | None = 0.0,
+                null_ratio: bool = False) -> DataFrame:
     """Statistics ``(FEATURE, MEAN, STD, MIN, MAX)`` of numeric columns.
 
     With ``fill`` set, null and NaN count as that value (the zero fill that
     precedes scaling); with ``fill=None`` they are skipped.  STD is the
     population deviation.  Values are unpivoted to ``(FEATURE, x)`` and
     grouped by feature: a handful of aggregate functions however many columns,
-    and one partial row per feature per task before the shuffle.
+    and one partial row per feature per task before the shuffle.  With ``null_ratio``
+    the share of null and NaN values comes from the same pass, as ``NULL_RATIO``.
     """
     if not columns:
         return df.sparkSession.createDataFrame(
-            [], "FEATURE string, MEAN double, STD double, MIN double, MAX double")
+            [], "FEATURE string, MEAN double, STD double, MIN double, MAX double"
+                + ", NULL_RATIO double" * null_ratio)
     x = "CAST(x AS DOUBLE)" if fill is None else f"coalesce(x, {float(fill)!r}D)"
     pairs = ", ".join(f"named_struct('f', {_sql_string(c)}, 'x', {number(c)})" for c in columns)
     long = df.selectExpr(f"inline(array({pairs})) AS (f, x)")
     return long.groupBy("f").agg(
         F.expr(f"avg({x})").alias("MEAN"), F.expr(f"stddev_pop({x})").alias("STD"),
         F.expr(f"min({x})").alias("MIN"), F.expr(f"max({x})").alias("MAX"),
+        *[F.expr("count_if(x IS NULL) / count(1)").alias("NULL_RATIO")] * null_ratio,
     ).withColumnRenamed("f", "FEATURE")
 
 

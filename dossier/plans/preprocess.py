@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from dossier.functions import numeric_columns, string_columns
 from dossier.functions.sql_text import ident
 from dossier.operators.encoding import fit_scaling, fit_vocabulary, index_categories
-from dossier.operators.profiling import null_profile
 from dossier.plans.credit_schema import (
     BUREAU_ID,
     DECLARED_CATEGORICALS,
@@ -91,11 +90,12 @@ def fit_preprocessing(features: DataFrame, threshold: float = 0.8,
     vocab = fit_vocabulary(train, categorical_cols)
     categorical = set(categorical_cols)
     numeric = [c for c in numeric_columns(features) if c in candidates and c not in categorical]
-    sparse = {r["FEATURE"] for r in null_profile(train, numeric).where(
-        F.col("NULL_RATIO") > F.lit(threshold)).collect()}
+    # One pass gives both what is missing and the scaling of the rest.
+    measured = fit_scaling(train, numeric, fill=0.0, null_ratio=True).checkpoint()
+    too_sparse = F.col("NULL_RATIO") > F.lit(threshold)
+    sparse = {r["FEATURE"] for r in measured.where(too_sparse).collect()}
     kept = [c for c in candidates if c in categorical or (c in numeric and c not in sparse)]
-    continuous = [c for c in kept if c not in categorical]
-    scaling = fit_scaling(train, continuous, fill=0.0)
+    scaling = measured.where(~too_sparse).drop("NULL_RATIO")
     names = normalized_names(kept)
     rows = [(c, names[c], i, CATEGORICAL if c in categorical else CONTINUOUS)
             for i, c in enumerate(kept)]

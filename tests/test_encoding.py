@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from dossier.operators.encoding import apply_vocabulary, fit_vocabulary, index_categories
+from dossier.operators.encoding import apply_vocabulary, fit_scaling, fit_vocabulary, index_categories
 
 
 def test_indexed_categories_equal_joined_ones_without_a_join(spark):
@@ -24,3 +24,10 @@ def test_no_known_value_codes_every_row_as_unseen(spark):
     rows = spark.createDataFrame([("a",), (None,)], "kind string")
     vocabulary = fit_vocabulary(rows.limit(0), ["kind"])
     assert [r["kind"] for r in index_categories(rows, vocabulary, ["kind"]).collect()] == [-1, -1]
+
+
+def test_scaling_and_missing_share_come_from_one_pass(spark):
+    rows = spark.createDataFrame([(1.0, 1), (float("nan"), 2), (None, 3), (3.0, None)], "x double, n int")
+    found = {r["FEATURE"]: r for r in fit_scaling(rows, ["x", "n"], null_ratio=True).collect()}
+    assert (found["x"]["NULL_RATIO"], found["x"]["MEAN"], found["x"]["MAX"]) == (0.5, 1.0, 3.0)
+    assert (found["n"]["NULL_RATIO"], found["n"]["MEAN"]) == (0.25, 1.5)
