@@ -352,19 +352,25 @@ def score_new_applicants(spark: SparkSession, root: str) -> DataFrame:
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     """Score applicants awaiting a decision with the model in memory, save it and
-    its state, and score them again with both reloaded in a new session."""
+    its state, and score them again with both reloaded in a new session.
+
+    The features, which depend on neither, are built once and stored.
+    """
     out = fitted_run(spark, root, "default", PRODUCTION, reuse=True)
-    rows = scoring_rows(spark, root, out)
+    copy = f"{out}/saved-{uuid.uuid4().hex[:8]}"
+    applicant_features(spark, root, SCORING_APPLICANTS).write.parquet(f"{copy}/features")
     state = PreprocessState.load(spark, f"{out}/state")
+    rows = apply_preprocessing(spark.read.parquet(f"{copy}/features"), state)
     _, widths = category_widths(state)
     model = load_model(f"{out}/model")
     before = _scored(model, with_category_slots(rows, widths)).select(
         KEY, F.col("SCORE").alias("SCORE_SAVED"))
-    copy = f"{out}/saved-{uuid.uuid4().hex[:8]}"
     state.save(f"{copy}/state")
     save_model(model, f"{copy}/model")
     fresh = spark.newSession()
-    after = score_prepared(fresh, copy, scoring_rows(fresh, root, copy)).select(
+    reloaded = PreprocessState.load(fresh, f"{copy}/state")
+    after = score_prepared(fresh, copy, apply_preprocessing(
+        fresh.read.parquet(f"{copy}/features"), reloaded)).select(
         KEY, F.col("SCORE").alias("SCORE_RELOADED"))
     path = f"{copy}/scores"
     before.join(after, KEY).write.mode("overwrite").parquet(path)

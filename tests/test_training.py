@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dossier.operators.metrics import log_loss_value
 from dossier.plans import history_features, training
+from dossier.plans.credit_schema import SCORING_APPLICANTS
 from dossier.plans.preprocess import fit_preprocessing
+from dossier.sources.tables import read_table
 
 FAST = training.TrainingConfig(max_rounds=4, iterations_per_round=3)
 
@@ -49,6 +51,19 @@ def test_reloaded_model_scores_identically(spark, data_dir, scratch):
     assert all(0.0 <= v <= 1.0 for v in first.values())
 
 
+def test_saving_and_reloading_builds_the_features_once(spark, data_dir, scratch, monkeypatch):
+    root, builds = f"{data_dir}/sf0.001", []
+    prepared, state = training.prepare(spark, root, scratch)
+    training.train_rounds(spark, scratch, prepared, state, training.TrainingConfig(max_rounds=1, iterations_per_round=1))
+    build = training.applicant_features
+    monkeypatch.setattr(training, "applicant_features", lambda *a: builds.append(a) or build(*a))
+    monkeypatch.setattr(training, "fitted_run", lambda *a, **k: scratch)
+    scores = training.save_and_reload_model(spark, root).collect()
+    assert len(builds) == 1
+    assert len(scores) == read_table(spark, root, SCORING_APPLICANTS).count() > 0
+    assert all(0 <= r["SCORE_SAVED"] == r["SCORE_RELOADED"] <= 1 for r in scores)
+
+
 def test_state_ignores_rows_outside_training_split(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     features = training.split_features(spark, root)
