@@ -32,16 +32,37 @@ def network_inputs(df: DataFrame, continuous: Sequence[str], widths: Mapping[str
                      F.array(*places).cast("array<int>").alias("places"))
 
 
-def _inputs(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    n = batch.num_rows
-    numbers, places = (batch.column(c).flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
-                       for c in ("numbers", "places"))
+def _flat(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False)
+
+
+def _dense(numbers: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """The network's inputs of some rows, from their numbers and places."""
+    n = len(numbers)
     x = np.zeros((n, width + 1), numbers.dtype)
     x[:, :numbers.shape[1]] = numbers
-    x[np.arange(n)[:, None], places.astype(np.int64)] = 1
+    x[np.arange(n)[:, None], places] = 1
     return x[:, :width]
 
 
+def _inputs(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return _dense(*(_flat(batch, c).reshape(batch.num_rows, -1) for c in ("numbers", "places")), width)
+
+
+def input_blocks(rows: DataFrame, label: str) -> DataFrame:
+    """``rows``, which have ``network_inputs``, with many rows in each value of ``labels``,
+    ``numbers`` and ``places``.  Tasks read such blocks as they are stored, however often."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = {"labels": batch.column(label).to_numpy(zero_copy_only=False).astype(np.float32),
+                          "numbers": _flat(batch, "numbers").astype(np.float32),
+                          "places": _flat(batch, "places").astype(np.int32)}
+                yield pa.RecordBatch.from_pydict({c: pa.array([v.tobytes()], pa.binary()) for c, v in values.items()})
+
+    return rows.select(label, "numbers", "places").mapInArrow(pack, "labels binary, numbers binary, places binary")
+
+
 def unpacked(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Matrix and offsets of each layer, as views of ``weights`` in Spark ML's order."""
     out, at = [], 0
@@ -85,6 +106,11 @@ def gradient(weights: np.ndarray, layers: Sequence[int], x: np.ndarray, y: np.nd
 
 def fit_weights(rows: DataFrame, label: str, layers: Sequence[int], passes: int, weights: np.ndarray) -> np.ndarray:
     """``weights`` after ``passes`` over ``rows``, which have ``network_inputs``."""
+    return fit_blocks(input_blocks(rows, label), layers, passes, weights)
+
+
+def fit_blocks(blocks: DataFrame, layers: Sequence[int], passes: int, weights: np.ndarray) -> np.ndarray:
+    """``weights`` after ``passes`` over the rows in ``blocks``, which come from ``input_blocks``."""
     layers, decayed = list(layers), np.zeros_like(weights)
     for matrix, _ in unpacked(decayed, layers):
         matrix[:] = RATE * DECAY
@@ -92,10 +118,13 @@ def fit_weights(rows: DataFrame, label: str, layers: Sequence[int], passes: int,
     def one_pass(state: np.ndarray, steps: float):
         def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (w, mean, square), step, n = state.copy(), steps, 0
-            for batch in batches:
-                x, y = _inputs(batch, layers[0]), batch.column(label).to_numpy(zero_copy_only=False).astype(np.float32)
+            for labels, numbers, places in (block for b in batches for block in zip(*b.columns)):
+                y = np.frombuffer(labels.as_buffer(), np.float32)
+                numbers = np.frombuffer(numbers.as_buffer(), np.float32).reshape(len(y), -1)
+                places = np.frombuffer(places.as_buffer(), np.int32).reshape(len(y), -1)
                 for i in range(0, len(y), BATCH):
-                    g, step = gradient(w, layers, x[i:i + BATCH], y[i:i + BATCH]), step + 1
+                    x = _dense(numbers[i:i + BATCH], places[i:i + BATCH], layers[0])
+                    g, step = gradient(w, layers, x, y[i:i + BATCH]), step + 1
                     mean += 0.1 * (g - mean)
                     square += 0.001 * (g * g - square)
                     w -= decayed * w + RATE / (1 - 0.9 ** step) * mean / (
@@ -108,10 +137,10 @@ def fit_weights(rows: DataFrame, label: str, layers: Sequence[int], passes: int,
 
     state, steps = np.stack([weights, np.zeros_like(weights), np.zeros_like(weights)]), 0.0
     for _ in range(passes):
-        totals = rows.select(label, "numbers", "places").mapInArrow(one_pass(state, steps), "total binary")
+        totals = blocks.select("labels", "numbers", "places").mapInArrow(one_pass(state, steps), "total binary")
         total = totals.rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(np.add)
         state = (total[:-2] / total[-1]).astype(np.float32).reshape(3, -1)
-        steps = total[-2] / total[-1]
+        steps = float(total[-2] / total[-1])  # a NumPy scalar would make each step compute in 64 bits
     return state[0]
 
 

@@ -34,7 +34,14 @@ from dossier.operators.model import (
     save_model,
     with_category_slots,
 )
-from dossier.operators.network import ROWS_PER_TASK, fit_weights, initial_weights, network_inputs, network_scores
+from dossier.operators.network import (
+    ROWS_PER_TASK,
+    fit_blocks,
+    initial_weights,
+    input_blocks,
+    network_inputs,
+    network_scores,
+)
 from dossier.operators.sampling import assign_split
 from dossier.plans.credit_schema import APPLICANTS, KEY, LABEL, SCORING_APPLICANTS
 from dossier.plans.history_features import applicant_features
@@ -182,6 +189,7 @@ def fit_rounds(spark: SparkSession, out: str, prepared: DataFrame, continuous: l
     # Rows keep their places when a run is resumed, and so do the steps of training.
     rows = network_inputs(fitted_on, continuous, widths, KEY, "SPLIT", LABEL).repartition(tasks, KEY) \
         .sortWithinPartitions(F.xxhash64(F.lit(config.seed), KEY)).persist()
+    blocks = input_blocks(rows.where("SPLIT = 'train'"), LABEL).persist()
 
     rounds_path = f"{out}/rounds"
     done = []
@@ -199,7 +207,7 @@ def fit_rounds(spark: SparkSession, out: str, prepared: DataFrame, continuous: l
         if stop_after is not None and new_rounds >= stop_after:
             break
         rnd = len(losses) + 1
-        weights = fit_weights(rows.where("SPLIT = 'train'"), LABEL, layers, config.iterations_per_round, weights)
+        weights = fit_blocks(blocks, layers, config.iterations_per_round, weights)
         model_of_weights(spark, n_inputs, weights).write().overwrite().save(f"{out}/checkpoints/round_{rnd:03d}")
         m = _store_scores(network_scores(rows, layers, weights, "SPLIT", LABEL), f"{out}/round_scores/ROUND={rnd}")
         losses.append(m["VAL_LOSS"])
@@ -209,6 +217,7 @@ def fit_rounds(spark: SparkSession, out: str, prepared: DataFrame, continuous: l
                                 m["VAL_ACCURACY"], flags[-1])], ROUND_COLUMNS).coalesce(1) \
             .write.mode("overwrite").parquet(f"{rounds_path}/ROUND={rnd}")
         new_rounds += 1
+    blocks.unpersist()
     rows.unpersist()
     if stopped or len(losses) >= config.max_rounds:
         kept = max(i for i, improved in enumerate(flags, 1) if improved or not config.keep_improved)

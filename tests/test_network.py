@@ -9,7 +9,7 @@ from dossier.operators.metrics import rank_auc
 from dossier.operators.model import (
     input_pipeline, layer_widths, model_of_weights, positive_probability, with_category_slots)
 from dossier.operators.network import (
-    fit_weights, gradient, initial_weights, network_inputs, network_scores, unpacked, _forward)
+    BATCH, DECAY, RATE, fit_weights, gradient, initial_weights, network_inputs, network_scores, unpacked, _forward)
 
 WIDTHS = {"colour": 3, "shape": 2}
 
@@ -28,6 +28,27 @@ def test_gradient_equals_differences_of_the_loss():
     assert np.allclose(gradient(weights, layers, x, y), expected, atol=1e-8)
 
 
+def test_every_pass_takes_its_steps_in_32_bits(spark):
+    rows = spark.range(256).select((F.col("id") % 2).alias("label"), (F.col("id") / 100 - 1).alias("x"),
+                                   (F.col("id") % 3).cast("int").alias("colour"), F.lit(0).alias("shape"))
+    inputs = network_inputs(rows.coalesce(1), ["x"], WIDTHS, "label").checkpoint()
+    layers = layer_widths(6)
+    found = fit_weights(inputs, "label", layers, 2, initial_weights(layers, 7))
+    x, y = np.zeros((256, 6), np.float32), np.arange(256, dtype=np.float32) % 2
+    x[:, 0], x[np.arange(256), 1 + np.arange(256) % 3], x[:, 4] = np.arange(256) / 100 - 1, 1, 1
+    w = initial_weights(layers, 7)
+    mean, square, decayed = np.zeros_like(w), np.zeros_like(w), np.zeros_like(w)
+    for matrix, _ in unpacked(decayed, layers):
+        matrix[:] = RATE * DECAY
+    for step in range(1, 2 * 256 // BATCH + 1):
+        part = slice((step - 1) * BATCH % 256, (step - 1) * BATCH % 256 + BATCH)
+        g = gradient(w, layers, x[part], y[part])
+        mean += 0.1 * (g - mean)
+        square += 0.001 * (g * g - square)
+        w -= decayed * w + RATE / (1 - 0.9 ** step) * mean / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-7)
+    assert w.dtype == np.float32 and np.array_equal(found, w)
+
+
 def test_a_few_passes_over_several_tasks_learn_and_score_like_spark_ml(spark):
     rows = spark.range(6000).select("id", (F.rand(5) - 0.5).alias("x"), (F.col("id") % 4).cast("int").alias("colour"),
                                     (F.col("id") % 3 - 1).cast("int").alias("shape"))
