@@ -173,8 +173,12 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
 def round_trip(docs: DataFrame, ranks: str, keep_ids: bool = False) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: length and digest of
     each text's ids, and the digest of the bytes they decode to; with
-    ``keep_ids``, the ids as well."""
-    return decode_ids(encode_texts(docs, ranks), ranks).select(
+    ``keep_ids``, the ids as well.
+
+    The ids are stored before they are decoded.  In one go, each task would keep
+    two Python workers at once, each with the whole vocabulary in memory.
+    """
+    return decode_ids(encode_texts(docs, ranks).checkpoint(), ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
         *(["ids"] if keep_ids else []))

@@ -54,3 +54,12 @@ def test_stages_leave_columns_alone_that_share_names_with_their_own(spark):
     for _, stage in corpus_pipeline.STAGES[1:4]:
         found = stage(spark, docs, "").collect()
         assert found and all(r[n] == str(777 + r["doc_id"]) for r in found for n in names)
+
+
+def test_each_text_is_cut_and_encoded_by_one_worker_at_a_time(spark, docs, capsys):
+    def python_steps(stage):
+        stage(spark, docs, "").explain()
+        return capsys.readouterr().out
+
+    assert python_steps(corpus_pipeline.cut_repeated_passages).count("ArrowEvalPython") == 1
+    assert python_steps(corpus_pipeline.encode).count("MapInArrow") == 1
