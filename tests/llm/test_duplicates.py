@@ -42,6 +42,14 @@ def test_cut_texts_keep_whole_characters(spark):
     assert cut == {0: "aéb", 1: "cèd", 2: None}
 
 
+def test_document_repeats_return_what_is_left(spark, scratch):
+    passage = "é".join(str(n) for n in range(1000, 1100))
+    rows = [(1, f"one {passage}"), (2, f"{passage} two"), (3, "three"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r["text"] for r in repeated_passages.document_repeats(spark, scratch).collect()}
+    assert found == {1: "one ", 2: " two", 3: "three", 4: ""}
+
+
 def brute_force_components(texts, words, percent):
     sets = [set(near_duplicates.shingles(t, words).tolist()) for t in texts]
     part = list(range(len(texts)))
